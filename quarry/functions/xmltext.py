@@ -1,0 +1,83 @@
+"""XML text rules as Spark column expressions: tags, attributes and entities.
+
+These cover the markup an archive file uses: start and empty-element tags
+with quoted attributes, end tags, comments, processing instructions and the
+five predefined entities plus numeric character references.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, functions as F
+
+NAME = r"[^\s/>=\"'<!?]+"
+ATTRIBUTE = r"\s+([^\s=/>\"'<]+)\s*=\s*(\"[^\"]*\"|'[^']*')"
+_ATTRIBUTE_SHAPE = r"\s+[^\s=/>\"'<]+\s*=\s*(?:\"[^\"]*\"|'[^']*')"
+# Groups: 1 element name, 2 attribute text, 3 "/" of an empty-element tag.
+START_TAG = rf"^<({NAME})((?:{_ATTRIBUTE_SHAPE})*)\s*(/?)>"
+END_TAG = rf"^</{NAME}\s*>"
+COMMENT = r"^<!--(?s:.*?)-->"
+PROCESSING_INSTRUCTION = r"^<\?(?s:.*?)\?>"
+DOCTYPE = r"^<!DOCTYPE[^>]*>"
+CDATA = r"^<!\[CDATA\[(?s:.*?)\]\]>"
+START_TAG_SHAPE = rf"^<{NAME}(?:\s+[^\s=/>\"'<]+\s*=\s*(?:\"[^\"]*\"|'[^']*'))*\s*/?>"
+# Any one complete piece of markup at the start of a text.
+COMPLETE_MARKUP = "^(?:" + "|".join(
+    f"(?:{p[1:]})" for p in (COMMENT, PROCESSING_INSTRUCTION, CDATA, DOCTYPE, END_TAG, START_TAG_SHAPE)) + ")"
+REFERENCE = r"^(#x[0-9a-fA-F]+|#[0-9]+|lt|gt|amp|quot|apos);"
+BAD_AMPERSAND = r"&(?!(?:#x[0-9a-fA-F]+|#[0-9]+|lt|gt|amp|quot|apos);)"
+
+
+def _code_point_text(hex_digits: Column) -> Column:
+    """The character with the given code point (upper-case hex, no leading zeros)."""
+    return F.decode(F.unhex(F.lpad(hex_digits, 8, "0")), "UTF-32")
+
+
+def _reference_ok(ref: Column) -> Column:
+    hexd = F.when(ref.startswith("#x"), F.conv(F.substring(ref, 3, 64), 16, 16)) \
+        .when(ref.startswith("#"), F.conv(F.substring(ref, 2, 64), 10, 16))
+    cp = F.conv(hexd, 16, 10).cast("decimal(38,0)")
+    numeric_ok = (F.length(hexd) <= 8) & (cp >= 1) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
+    return (ref != "") & (~ref.startswith("#") | numeric_ok)
+
+
+def _replacement(ref: Column) -> Column:
+    hexd = F.when(ref.startswith("#x"), F.conv(F.substring(ref, 3, 64), 16, 16)) \
+        .otherwise(F.conv(F.substring(ref, 2, 64), 10, 16))
+    return (F.when(ref == "lt", "<").when(ref == "gt", ">").when(ref == "amp", "&")
+            .when(ref == "quot", '"').when(ref == "apos", "'")
+            .otherwise(_code_point_text(hexd)))
+
+
+def normalize_attribute_space(raw: Column) -> Column:
+    """Attribute-value normalisation: line ends, tabs and newlines become spaces."""
+    s = F.regexp_replace(raw, "\r\n", "\n")
+    return F.regexp_replace(s, "[\r\n\t]", " ")
+
+
+def decode_entities(text: Column) -> Column:
+    """Replace entity and character references; invalid ones are left as they are."""
+    parts = F.split(text, "&", -1)
+    rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+
+    def one(p):
+        ref = F.regexp_extract(p, REFERENCE, 1)
+        return F.when(_reference_ok(ref), F.concat(_replacement(ref), F.substring(p, F.length(ref) + 2, 1 << 30))) \
+            .otherwise(F.concat(F.lit("&"), p))
+
+    return F.concat(F.get(parts, 0), F.array_join(F.transform(rest, one), ""))
+
+
+def references_ok(text: Column) -> Column:
+    """True when every ``&`` starts a valid entity or character reference."""
+    parts = F.split(text, "&", -1)
+    rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
+    return F.forall(rest, lambda p: _reference_ok(F.regexp_extract(p, REFERENCE, 1)))
+
+
+def attribute_names(attribute_text: Column) -> Column:
+    return F.regexp_extract_all(attribute_text, F.lit(ATTRIBUTE), 1)
+
+
+def attribute_raw_values(attribute_text: Column) -> Column:
+    """Quoted values as written (quotes included), aligned with ``attribute_names``."""
+    return F.regexp_extract_all(attribute_text, F.lit(ATTRIBUTE), 2)

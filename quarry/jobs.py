@@ -259,3 +259,73 @@ def repair_dump(spark: SparkSession, folder: str) -> DataFrame:
 
     hits = repair.repair_dump(all_tables(spark, folder), new_dir(spark, "repaired"))
     return hits
+
+
+# Archive XML ----------------------------------------------------------------
+
+def _typed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    from quarry.sources.typed_load import typed_load
+
+    return typed_load(read_table(spark, folder, "dump_lines"), table)
+
+
+def users_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed(spark, folder, "users")
+
+
+def posts_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed(spark, folder, "posts")
+
+
+def tags_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed(spark, folder, "tags")
+
+
+def votes_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed(spark, folder, "votes")
+
+
+def badges_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed(spark, folder, "badges")
+
+
+def post_history_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed(spark, folder, "post_history")
+
+
+def post_links_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed(spark, folder, "post_links")
+
+
+def comments_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    return _typed(spark, folder, "comments")
+
+
+def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
+    from quarry.sources import typed_load
+
+    return typed_load.domain_violations(read_table(spark, folder, "dump_lines"))
+
+
+def xml_row_scan(spark: SparkSession, folder: str) -> DataFrame:
+    from quarry.sources import typed_load
+
+    return typed_load.xml_row_scan(read_table(spark, folder, "dump_lines"))
+
+
+def attribute_discovery(spark: SparkSession, folder: str, file: str = "Posts.xml") -> DataFrame:
+    from quarry.sources import typed_load
+
+    return typed_load.attribute_discovery(read_table(spark, folder, "dump_lines"), file)
+
+
+def dump_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from quarry.sources import typed_load
+
+    return typed_load.dump_profile(read_table(spark, folder, "dump_lines"))
+
+
+def dump_profile_sampled(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+    from quarry.sources import typed_load
+
+    return typed_load.dump_profile(read_table(spark, folder, "dump_lines"), limit)
