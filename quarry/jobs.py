@@ -329,3 +329,27 @@ def dump_profile_sampled(spark: SparkSession, folder: str, limit: int = 100) ->
     from quarry.sources import typed_load
 
     return typed_load.dump_profile(read_table(spark, folder, "dump_lines"), limit)
+
+
+# Loading pipeline -------------------------------------------------------------
+
+def dump_load(spark: SparkSession, folder: str) -> DataFrame:
+    from quarry.plans import load
+
+    return load.dump_load(read_table(spark, folder, "dump_lines"), new_dir(spark, "loaded"))
+
+
+def dump_to_reports(spark: SparkSession, folder: str) -> DataFrame:
+    from quarry.plans import load
+
+    return load.dump_to_reports(read_table(spark, folder, "dump_lines"), new_dir(spark, "chain"))
+
+
+def posts_upsert_from_xml(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the archive's Posts.xml rows into the stored posts, write and read back."""
+    from quarry.plans import load
+
+    merged = load.upsert_posts(read_table(spark, folder, "posts"), read_table(spark, folder, "dump_lines"))
+    path = new_dir(spark, "posts_merged")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -46,3 +46,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(work_dir(spark))
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file, replacing any earlier one."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()

@@ -125,14 +125,15 @@ def parse_lines(dump_lines: DataFrame, files: Iterable[str] | None = None) -> Pa
     starts = (pieces.where((k >= 1) & ~F.col("in_comment") & ~F.col("comment_start"))
               .select("path", "line_no", "k", F.concat(F.lit("<"), F.col("part")).alias("piece")))
     cont = (pieces.where((k == 0) & F.coalesce(F.col("attach"), F.lit(False)))
-            .groupBy("path", F.col("prev_lt.l").alias("o_line"), F.col("prev_lt.k").alias("o_k"))
+            .groupBy(F.col("path").alias("o_path"), F.col("prev_lt.l").alias("o_line"),
+                     F.col("prev_lt.k").alias("o_k"))
             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "part"))),
                                           lambda x: x["part"]), "\n").alias("cont")))
-    segs = starts.join(cont, (starts["path"] == cont["path"]) & (starts["line_no"] == cont["o_line"])
-                       & (starts["k"] == cont["o_k"]), "left")
-    segs = segs.select(starts["path"], starts["line_no"], starts["k"],
-                       F.when(cont["cont"].isNull(), F.col("piece"))
-                       .otherwise(F.concat(F.col("piece"), F.lit("\n"), cont["cont"])).alias("text"))
+    segs = starts.join(cont, (F.col("path") == F.col("o_path")) & (F.col("line_no") == F.col("o_line"))
+                       & (F.col("k") == F.col("o_k")), "left")
+    segs = segs.select("path", "line_no", "k",
+                       F.when(F.col("cont").isNull(), F.col("piece"))
+                       .otherwise(F.concat(F.col("piece"), F.lit("\n"), F.col("cont"))).alias("text"))
 
     segs = _classify(segs)
     elements = (segs.where((F.col("kind") == "start") & (F.col("name") == ROW))
