@@ -353,3 +353,14 @@ def posts_upsert_from_xml(spark: SparkSession, folder: str) -> DataFrame:
     path = new_dir(spark, "posts_merged")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def query_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """Write posts and users in the query layout; count posts per type read back."""
+    from quarry.plans import layout
+
+    posts, users = _t(spark, folder, "posts", "users")
+    paths = layout.write_for_queries(posts, users, new_dir(spark, "layout"))
+    back = layout.read_posts(spark, paths["posts"], posts.columns)
+    back = back.withColumn("post_type_id", back["post_type_id"].cast(posts.schema["post_type_id"].dataType))
+    return layout.rows_per_type(back)
