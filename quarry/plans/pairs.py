@@ -128,18 +128,36 @@ def _with_means(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _topic_pair_sums(posts: DataFrame, users: DataFrame, tag: str, by_year: bool = False) -> DataFrame:
-    questions = topic_questions(posts, tag).withColumnRenamed("creation_date", "q_date")
-    per_q = _question_totals(posts, users, questions)
+    """Exact per-pair sums for one topic, in a single shuffle.
+
+    Answers of topic questions are joined to their question (bringing its
+    time and tag list) and to their author, each answer's pairs are
+    generated in the same stage, and partial aggregation collapses them per
+    pair before the only exchange.  Hot questions and prolific authors are
+    handled by broadcast or, for large inputs, by adaptive skew-join
+    splitting; hot pairs are absorbed by the partial aggregate.
+    """
+    questions = topic_questions(posts, tag).select(
+        "question_id", F.col("creation_date").alias("q_date"), "tags")
+    if by_year:
+        questions = questions.where(F.col("q_date").isNotNull())
+    answers = (posts.where((F.col("post_type_id") == ANSWER) & F.col("parent_id").isNotNull()
+                           & F.col("owner_user_id").isNotNull())
+               .select(F.col("parent_id").alias("question_id"), "owner_user_id",
+                       F.col("creation_date").alias("a_date")))
+    authors = users.select(F.col("id").alias("owner_user_id"), "reputation")
+    j = answers.join(questions, "question_id").join(authors, "owner_user_id")
+    delay = M.micros_between(F.col("q_date"), F.col("a_date")).cast(M.BIG)
     keys = ["tag1", "tag2"]
-    cols = [F.explode(ordered_pairs(tag_list("tags"))).alias("p"), "n", "delay_sum",
-            "delay_n", "rep_sum", "rep_n"]
+    cols = [F.explode(ordered_pairs(tag_list("tags"))).alias("p"), delay.alias("d"), "reputation"]
     if by_year:
-        per_q = per_q.where(F.col("q_date").isNotNull())
         cols.insert(0, F.year("q_date").alias("year"))
         keys = ["year"] + keys
-    exploded = per_q.select(*cols).select(
-        *[c for c in (["year"] if by_year else [])], F.col("p.tag1").alias("tag1"),
-        F.col("p.tag2").alias("tag2"), "n", "delay_sum", "delay_n", "rep_sum", "rep_n")
+    exploded = j.select(*cols).select(
+        *(["year"] if by_year else []), F.col("p.tag1").alias("tag1"), F.col("p.tag2").alias("tag2"),
+        F.lit(1).alias("n"), F.col("d").alias("delay_sum"), F.col("d").isNotNull().cast("long").alias("delay_n"),
+        F.col("reputation").cast("long").alias("rep_sum"),
+        F.col("reputation").isNotNull().cast("long").alias("rep_n"))
     return _pair_sums(exploded, keys)
 
 
