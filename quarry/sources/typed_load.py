@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from quarry import schema as S
 from quarry.functions import coerce as C
@@ -28,18 +28,31 @@ def require_well_formed(parsed: ParsedXml, files: Iterable[str]) -> None:
         raise MalformedXml("not well-formed XML: " + ", ".join(sorted(r.path for r in bad)))
 
 
-def attribute_value(names: Column, values: Column, attribute: str) -> Column:
-    """The decoded value of ``attribute`` (case-sensitive), NULL when absent."""
-    return F.get(F.filter(F.arrays_zip(names.alias("n"), values.alias("v")),
-                          lambda a: a["n"] == attribute), 0)["v"]
+def _raw(attribute: str) -> str:
+    return f"__raw_{attribute}"
+
+
+def with_attributes(elements: DataFrame, attributes: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
+    """One column ``__raw_<name>`` per attribute (NULL when absent).
+
+    Attributes are looked up in a per-row map built once, so later typing
+    expressions refer to plain columns instead of repeating the lookup.
+    """
+    names, values = F.col("attr_names"), F.col("attr_values")
+    unique = F.size(F.array_distinct(names)) == F.size(names)
+    m = F.when(unique, F.map_from_arrays(names, values))
+    with_map = elements.select(*keep, "path", m.alias("__attrs"))
+    return with_map.select(*keep, "path", *[F.element_at(F.col("__attrs"), F.lit(a)).alias(_raw(a))
+                                            for a in dict.fromkeys(attributes)])
 
 
 def typed_rows(elements: DataFrame, spec: S.TableSpec, keep: Iterable[str] = ()) -> DataFrame:
     """One typed row per row element of ``spec``'s file, columns in declared order."""
+    keep = list(keep)
     rows = elements.where(file_name(F.col("path")) == spec.file)
-    cols = [C.coerce(attribute_value(F.col("attr_names"), F.col("attr_values"), c.attribute), c.kind)
-            .cast(c.spark_type).alias(c.name) for c in spec.columns]
-    return rows.select(*keep, *cols)
+    raw = with_attributes(rows, [c.attribute for c in spec.columns], keep)
+    cols = [C.coerce(F.col(_raw(c.attribute)), c.kind).cast(c.spark_type).alias(c.name) for c in spec.columns]
+    return raw.select(*keep, *cols)
 
 
 def typed_load(dump_lines: DataFrame, table: str) -> DataFrame:
@@ -57,14 +70,20 @@ def domain_violations_of(elements: DataFrame, specs: Iterable[S.TableSpec]) -> D
     """Values the declared types reject outright: out-of-range integers, malformed guids.
 
     ``table, id, column, raw_value``; repeated rows give repeated findings.
+    One pass over the row elements: each row checks only its own file's
+    integer and guid columns.
     """
-    parts = []
+    specs = list(specs)
+    fname = file_name(F.col("path"))
+    attrs = ["Id"] + [c.attribute for spec in specs for c in spec.columns]
+    rows = with_attributes(elements.where(fname.isin([s.file for s in specs])), attrs)
+    fname = file_name(F.col("path"))
+    found = None
+    label = None
     for spec in specs:
-        rows = elements.where(file_name(F.col("path")) == spec.file)
-        id_raw = attribute_value(F.col("attr_names"), F.col("attr_values"), "Id")
         checks = []
         for c in spec.columns:
-            raw = attribute_value(F.col("attr_names"), F.col("attr_values"), c.attribute)
+            raw = F.col(_raw(c.attribute))
             if c.kind in (S.INT, S.SMALLINT):
                 bad = C.int_out_of_range(raw, c.kind)
             elif c.kind == S.UUID:
@@ -75,15 +94,13 @@ def domain_violations_of(elements: DataFrame, specs: Iterable[S.TableSpec]) -> D
                                  F.struct(F.lit(c.attribute).alias("column"), raw.alias("raw_value"))))
         if not checks:
             continue
-        found = F.filter(F.array(*checks), lambda x: x.isNotNull())
-        parts.append(rows.select(F.lit(spec.label).alias("table"),
-                                 C.to_int(id_raw).alias("id"), F.explode(found).alias("f"))
-                     .select("table", "id", F.col("f.column").alias("column"),
-                             F.col("f.raw_value").alias("raw_value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        arr = F.filter(F.array(*checks), lambda x: x.isNotNull())
+        found = F.when(fname == spec.file, arr) if found is None else found.when(fname == spec.file, arr)
+        label = (F.when(fname == spec.file, F.lit(spec.label)) if label is None
+                 else label.when(fname == spec.file, F.lit(spec.label)))
+    return (rows.select(label.alias("table"), C.to_int(F.col(_raw("Id"))).alias("id"),
+                        F.explode(found).alias("f"))
+            .select("table", "id", F.col("f.column").alias("column"), F.col("f.raw_value").alias("raw_value")))
 
 
 def domain_violations(dump_lines: DataFrame) -> DataFrame:

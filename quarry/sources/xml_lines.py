@@ -115,11 +115,13 @@ def parse_lines(dump_lines: DataFrame, files: Iterable[str] | None = None) -> Pa
     here = lambda i: F.struct(F.col("line_no").alias("l"), i.alias("k"))
     lo = F.array_max(F.filter(_idx(n), lambda i: (i < k) & _is_open(parts, i)))
     lc = F.array_max(F.filter(_idx(n), lambda i: (i < k) & _has_close(parts, i)))
-    open_before = F.greatest(F.col("prev_open"), F.when(lo.isNotNull(), here(lo)))
-    close_before = F.greatest(F.col("prev_close"), F.when(lc.isNotNull(), here(lc)))
     pieces = pieces.select(
         "path", "line_no", "k", "part", "prev_lt", "attach",
-        _after(open_before, close_before).alias("in_comment"),
+        F.greatest(F.col("prev_open"), F.when(lo.isNotNull(), here(lo))).alias("open_before"),
+        F.greatest(F.col("prev_close"), F.when(lc.isNotNull(), here(lc))).alias("close_before"))
+    pieces = pieces.select(
+        "path", "line_no", "k", "part", "prev_lt", "attach",
+        _after(F.col("open_before"), F.col("close_before")).alias("in_comment"),
         F.col("part").startswith("!--").alias("comment_start"))
 
     starts = (pieces.where((k >= 1) & ~F.col("in_comment") & ~F.col("comment_start"))
@@ -147,29 +149,38 @@ def _classify(segs: DataFrame) -> DataFrame:
     t = F.col("text")
     kind = (F.when(t.startswith("</"), "end").when(t.startswith("<?"), "pi")
             .when(t.startswith("<!"), "decl").otherwise("start"))
-    tag = F.regexp_extract(t, X.START_TAG, 0)
-    attr_text = F.regexp_extract(t, X.START_TAG, 2)
+    # Each pattern runs once per piece; later steps work on the short matches.
+    first = segs.select(
+        "path", "line_no", "k", kind.alias("kind"),
+        F.when(kind == "start", F.regexp_extract(t, X.START_TAG, 0)).alias("tag"),
+        F.when(kind == "end", F.regexp_extract(t, X.END_TAG, 0)).alias("end_tag"),
+        F.when(kind == "pi", F.regexp_extract(t, X.PROCESSING_INSTRUCTION, 0))
+        .when(kind == "decl", F.regexp_extract(t, "(?:" + X.DOCTYPE + ")|(?:" + X.CDATA + ")", 0))
+        .alias("other"),
+        t.alias("text"))
+    markup = F.coalesce("tag", "end_tag", "other")
+    second = first.select(
+        "path", "line_no", "k", "kind", "tag", "end_tag", markup.alias("markup"),
+        F.substring(F.col("text"), F.length(markup) + 1, 1 << 30).alias("rest"))
+    tag = F.col("tag")
+    kind = F.col("kind")
+    attr_text = F.regexp_extract(tag, X.START_TAG, 2)
     names = X.attribute_names(attr_text)
     raws = X.attribute_raw_values(attr_text)
     inner = F.transform(raws, lambda v: F.substring(v, 2, F.length(v) - 2))
-    values = F.transform(inner, lambda v: X.decode_entities(X.normalize_attribute_space(v)))
-    start_ok = (t.rlike(X.START_TAG) & (F.size(F.array_distinct(names)) == F.size(names))
-                & F.forall(inner, lambda v: X.references_ok(v)))
-    end_tag = F.regexp_extract(t, X.END_TAG, 0)
-    pi = F.regexp_extract(t, X.PROCESSING_INSTRUCTION, 0)
-    decl = F.regexp_extract(t, "(?:" + X.DOCTYPE + ")|(?:" + X.CDATA + ")", 0)
-    markup_len = (F.when(kind == "start", F.length(tag)).when(kind == "end", F.length(end_tag))
-                  .when(kind == "pi", F.length(pi)).otherwise(F.length(decl)))
-    rest = F.substring(t, markup_len + 1, 1 << 30)
-    ok = (F.when(kind == "start", start_ok).when(kind == "end", F.length(end_tag) > 0)
-          .when(kind == "pi", F.length(pi) > 0).otherwise(F.length(decl) > 0)
-          & ~rest.rlike(X.BAD_AMPERSAND))
-    return segs.select(
-        "path", "line_no", "k", kind.alias("kind"),
-        F.when(kind == "start", F.regexp_extract(t, X.START_TAG, 1))
-        .when(kind == "end", F.regexp_extract(t, r"^</([^\s/>]+)", 1)).alias("name"),
-        (F.regexp_extract(t, X.START_TAG, 3) == "/").alias("empty"),
-        names.alias("attr_names"), values.alias("attr_values"), ok.alias("ok"))
+    third = second.select(
+        "path", "line_no", "k", "kind", "rest", F.length("markup").alias("markup_len"),
+        F.when(kind == "start", F.regexp_extract(tag, X.START_TAG, 1))
+        .when(kind == "end", F.regexp_extract(F.col("end_tag"), r"^</([^\s/>]+)", 1)).alias("name"),
+        (F.regexp_extract(tag, X.START_TAG, 3) == "/").alias("empty"),
+        names.alias("attr_names"), inner.alias("inner"))
+    start_ok = ((F.size(F.array_distinct("attr_names")) == F.size("attr_names"))
+                & F.forall("inner", lambda v: X.references_ok(v)))
+    ok = ((F.col("markup_len") > 0) & F.when(kind == "start", start_ok).otherwise(F.lit(True))
+          & ~F.col("rest").rlike(X.BAD_AMPERSAND))
+    values = F.transform("inner", lambda v: X.decode_entities(X.normalize_attribute_space(v)))
+    return third.select("path", "line_no", "k", "kind", "name", "empty", "attr_names",
+                        values.alias("attr_values"), ok.alias("ok"))
 
 
 def _bad_files(local: DataFrame, pieces: DataFrame, segs: DataFrame) -> DataFrame:
