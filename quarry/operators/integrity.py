@@ -162,3 +162,56 @@ def constraint_check(tables: Mapping[str, DataFrame], rules: Iterable[Reference]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("passed", F.col("violations") == 0)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# integrity jobs, built from the same reference list; tests compare with it.
+def _orphan_sql(r: Reference) -> str:
+    return (f"SELECT '{r.table}' AS \"table\", '{r.column}' AS \"column\", id AS row_id, {r.column} AS value "
+            f"FROM {r.table} WHERE {r.column} IS NOT NULL AND {r.column} NOT IN (SELECT id FROM {r.parent})")
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(_orphan_sql(r) for r in REFERENCES)
+
+PRIMARY_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", id, count(*) AS n_rows FROM {t} GROUP BY id "
+    f"HAVING count(*) > 1 OR id IS NULL" for t in TABLE_ORDER)
+
+CONSTRAINT_CHECK_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{t}' AS \"table\", 'id' AS \"column\", 'primary' AS kind, "
+     f"coalesce((SELECT sum(CASE WHEN id IS NULL THEN n ELSE 1 END) FROM "
+     f"(SELECT id, count(*) AS n FROM {t} GROUP BY id HAVING count(*) > 1 OR id IS NULL)), 0) AS violations"
+     for t in TABLE_ORDER]
+    + [f"SELECT '{r.table}', '{r.column}', 'foreign', (SELECT count(*) FROM ({_orphan_sql(r)}))"
+       for r in REFERENCES])
+CONSTRAINT_CHECK_SQL = f"SELECT *, violations = 0 AS passed FROM ({CONSTRAINT_CHECK_SQL})"
+
+REPAIR_DUMP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{r.table}' AS \"table\", '{r.column}' AS \"column\", '{r.action}' AS action, "
+    f"(SELECT count(*) FROM ({_orphan_sql(r)})) AS dangling" for r in REFERENCES)
+
+
+def _repaired_sql(table: str, columns: list[str]) -> str:
+    mine = [r for r in REFERENCES if r.table == table]
+    nulled = {r.column: r for r in mine if r.action == Reference.SET_NULL}
+    cols = [f"CASE WHEN {c} IN (SELECT id FROM {nulled[c].parent}) THEN {c} END AS {c}" if c in nulled else c
+            for c in columns]
+    keep = [f"({r.column} IS NULL OR {r.column} IN (SELECT id FROM {r.parent}))"
+            for r in mine if r.action == Reference.DELETE]
+    where = (" WHERE " + " AND ".join(keep)) if keep else ""
+    return f"SELECT {', '.join(cols)} FROM {table}{where}"
+
+
+def _columns(table: str) -> list[str]:
+    from quarry.schema import TABLES
+
+    return TABLES[table].column_names
+
+
+REPAIRED_POSTS_SQL = _repaired_sql("posts", _columns("posts"))
+REPAIRED_TAGS_SQL = _repaired_sql("tags", _columns("tags"))
+REPAIRED_VOTES_SQL = _repaired_sql("votes", _columns("votes"))
+REPAIRED_BADGES_SQL = _repaired_sql("badges", _columns("badges"))
+REPAIRED_POST_HISTORY_SQL = _repaired_sql("post_history", _columns("post_history"))
+REPAIRED_POST_LINKS_SQL = _repaired_sql("post_links", _columns("post_links"))
+REPAIRED_COMMENTS_SQL = _repaired_sql("comments", _columns("comments"))

@@ -263,3 +263,63 @@ SELECT tag1, tag2, count(*) AS pair_count,
 FROM r GROUP BY tag1, tag2 HAVING count(*) >= 4
 ORDER BY pair_count DESC, tag1, tag2 LIMIT 20
 """
+
+TOPIC_QUESTIONS_SQL = """
+SELECT id AS question_id, creation_date, tags FROM posts
+WHERE post_type_id = 1 AND contains(tags, '|postgresql|')
+"""
+
+TOPIC_QUESTIONS_SUBSTRING_SQL = """
+SELECT id AS question_id, accepted_answer_id, tags FROM posts
+WHERE post_type_id = 1 AND contains(tags, 'postgresql')
+"""
+
+ANSWERS_WITH_AUTHORS_SQL = """
+SELECT p.id AS answer_id, p.parent_id, p.creation_date, p.owner_user_id, u.reputation
+FROM posts p JOIN users u ON u.id = p.owner_user_id WHERE p.post_type_id = 2
+"""
+
+QUESTION_ANSWER_DELAYS_SQL = """
+SELECT q.id AS question_id, a.id AS answer_id,
+       (epoch_us(a.creation_date) - epoch_us(q.creation_date)) / 3600000000.0 AS hours_to_answer
+FROM posts q JOIN posts a ON a.parent_id = q.id
+WHERE q.post_type_id = 1 AND contains(q.tags, '|postgresql|') AND a.post_type_id = 2
+"""
+
+_PAIR_ROWS_SQL = """
+WITH q AS (
+    SELECT id, creation_date, tags,
+           CASE WHEN trim(tags, '|') = '' THEN []::VARCHAR[]
+                ELSE string_split(trim(tags, '|'), '|') END AS lst
+    FROM posts WHERE post_type_id = 1 AND contains(tags, '|postgresql|')
+), a AS (
+    SELECT p.id AS answer_id, p.parent_id, p.creation_date AS a_date, u.reputation
+    FROM posts p JOIN users u ON u.id = p.owner_user_id
+    WHERE p.post_type_id = 2
+), r AS (
+    SELECT a.answer_id, q.id AS question_id, year(q.creation_date) AS year, t1.tag AS tag1, t2.tag AS tag2,
+           epoch_us(a.a_date)::HUGEINT - epoch_us(q.creation_date)::HUGEINT AS d,
+           a.reputation AS rep
+    FROM q JOIN a ON a.parent_id = q.id, unnest(q.lst) AS t1(tag), unnest(q.lst) AS t2(tag)
+    WHERE t1.tag < t2.tag
+)
+"""
+
+_PAIR_MEANS_SQL = """
+count(*) AS pair_count,
+       CASE WHEN count(d) = 0 THEN NULL ELSE
+         sign(sum(d)) * ((2 * abs(sum(d)) * 100 + count(d) * 3600000000::HUGEINT)
+                         // (2 * count(d) * 3600000000::HUGEINT)) / 100.0 END AS avg_hours_to_answer,
+       CASE WHEN count(rep) = 0 THEN NULL ELSE
+         (sign(sum(rep)) * ((2 * abs(sum(rep)::HUGEINT) + count(rep)) // (2 * count(rep))))::BIGINT
+       END AS avg_user_reputation
+"""
+
+ANSWER_TAG_PAIRS_SQL = _PAIR_ROWS_SQL + """
+SELECT answer_id, question_id, tag1, tag2, d / 3600000000.0 AS hours_to_answer, rep AS reputation FROM r
+"""
+
+TAG_PAIR_GROUPS_SQL = _PAIR_ROWS_SQL + "SELECT tag1, tag2, " + _PAIR_MEANS_SQL + " FROM r GROUP BY tag1, tag2"
+
+TAG_PAIR_STATS_BY_YEAR_SQL = (_PAIR_ROWS_SQL + "SELECT year::INTEGER AS year, tag1, tag2, " + _PAIR_MEANS_SQL
+                              + " FROM r WHERE year IS NOT NULL GROUP BY year, tag1, tag2 HAVING count(*) >= 4")
