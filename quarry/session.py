@@ -64,3 +64,23 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, replacing any earlier one."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
+
+
+# Session settings the jobs are planned for: adaptive execution re-plans joins
+# from measured sizes (broadcasting only what is measured small) and splits
+# skewed join partitions, e.g. the answers of one very popular question.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder):
+    """Apply :data:`RECOMMENDED_CONF` to a ``SparkSession.Builder``."""
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    return builder

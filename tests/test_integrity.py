@@ -62,3 +62,17 @@ def test_primary_keys(spark):
     assert sorted(got, key=repr) == sorted([("users", 1, 2), ("users", None, 2)], key=repr)
     check = {r.table: r.violations for r in integrity.constraint_check(tables, rules=[]).collect()}
     assert check["users"] == 3
+
+
+def test_create_tables_resets_all_eight(spark):
+    from quarry.plans.load import create_tables
+    from quarry.schema import TABLES
+    from quarry.session import new_dir
+
+    target = new_dir(spark, "reset")
+    spark.createDataFrame([(1,)], "id int").write.parquet(f"{target}/badges.parquet")
+    paths = create_tables(spark, target)
+    assert sorted(paths) == sorted(TABLES)
+    for name, path in paths.items():
+        df = spark.read.parquet(path)
+        assert df.count() == 0 and df.schema.names == TABLES[name].column_names
