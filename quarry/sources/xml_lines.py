@@ -112,7 +112,10 @@ def parse_lines(dump_lines: DataFrame, files: Iterable[str] | None = None) -> Pa
                       F.posexplode("parts").alias("k", "part"))
     n = F.size(parts)
     k = F.col("k")
-    here = lambda i: F.struct(F.col("line_no").alias("l"), i.alias("k"))
+
+    def here(i):
+        return F.struct(F.col("line_no").alias("l"), i.alias("k"))
+
     lo = F.array_max(F.filter(_idx(n), lambda i: (i < k) & _is_open(parts, i)))
     lc = F.array_max(F.filter(_idx(n), lambda i: (i < k) & _has_close(parts, i)))
     pieces = pieces.select(

@@ -13,7 +13,7 @@ POSTS_SCHEMA = ("id long, post_type_id short, parent_id long, accepted_answer_id
                 "creation_date timestamp_ntz, score int, owner_user_id long, tags string")
 T0 = datetime(2024, 1, 1)
 
-# id, type, parent, accepted, hours after T0, score, owner, tags
+# A made-up thread: id, type, parent, accepted, hours after T0, score, owner, tags
 THREAD = [
     (10, 1, None, 11, 0, 5, 1, "|postgresql|index|json|"),
     (11, 2, 10, None, 1, -2, 1, None),
