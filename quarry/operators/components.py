@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import saved
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -36,31 +36,31 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+def _digest(edges: DataFrame) -> tuple:
+    """Row count and two order-free checksums: equal for equal sets of edges."""
+    return tuple(edges.agg(F.count(F.lit(1)),
+                           F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")),
+                           F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every endpoint of ``edges`` (columns ``u``, ``v``).
 
     ``component`` is the smallest node id of the component.  Repeated and
     reversed edges add nothing; a self-loop gives a component of one node.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = (edges.select(F.col("u").alias("node"))
-             .unionByName(edges.select(F.col("v").alias("node"))).distinct())
-    cur = (edges.where(F.col("u") != F.col("v"))
-           .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
-    cur = cur.checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(cur)).checkpoint()
-        if _same(nxt, cur):
-            cur = nxt
+    edges = saved(edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+                  .distinct(), "edges")
+    cur = edges.where(F.col("u") != F.col("v"))
+    before = _digest(cur)
+    while before[0]:
+        cur = saved(_small_star(_large_star(cur)).select(
+            F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")), "edges")
+        after = _digest(cur)
+        if after == before:
             break
-        cur = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
+        before = after
+    nodes = _both_ways(edges).select(F.col("u").alias("node")).distinct()
     labels = (_both_ways(cur).groupBy(F.col("u").alias("node"))
               .agg(F.least(F.col("node"), F.min("v")).alias("component")))
     return (nodes.join(labels, "node", "left")

@@ -15,25 +15,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder that jobs write intermediate and output tables below.
 
-    Jobs write intermediate and output tables below it, so every executor
-    sees them and a lost executor loses nothing.  The setting must be made by
-    whoever runs the session; there is no machine-local fallback.
+    ``spark.checkpoint.dir`` names it.  Where that is unset, a folder inside
+    the session's warehouse is used, which executors can reach as well.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path and spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared file system to name, so a
-        # fresh private folder is as shared as it gets.  Clusters must set it.
-        import tempfile
-
-        path = tempfile.mkdtemp(prefix="quarry-work-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if not path:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at a shared folder")
-    return path.rstrip("/")
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    return (path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/quarry-work").rstrip("/")
 
 
 def new_dir(spark: SparkSession, label: str) -> str:
@@ -48,6 +36,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(work_dir(spark))
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once below the work folder and read back.
+
+    Later steps then start from stored files: nothing is computed twice, a
+    lost executor costs only its own tasks, and Spark plans joins with the
+    true size of the table instead of an estimate.
+    """
+    spark = df.sparkSession
+    path = new_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
