@@ -10,12 +10,13 @@ from pyspark.sql import Column, functions as F
 
 from quarry import schema as S
 
-INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
+# Years start at 0001.
+DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 _H = "[0-9a-fA-F]"
 _PLAIN_UUID = f"(?:{_H}{{32}}|{_H}{{8}}-{_H}{{4}}-{_H}{{4}}-{_H}{{4}}-{_H}{{12}})"
-UUID_TEXT = f"^(?:{_PLAIN_UUID}|\\{{{_PLAIN_UUID}\\}})$"
+UUID_TEXT = f"^(?:{_PLAIN_UUID}|\\{{{_PLAIN_UUID}\\}})\\z"
 
 INT_RANGE = (-2147483648, 2147483647)
 SMALLINT_RANGE = (-32768, 32767)

@@ -22,10 +22,10 @@ def declared_files() -> list[str]:
 
 def require_well_formed(parsed: ParsedXml, files: Iterable[str]) -> None:
     """Raise :class:`MalformedXml` if any of ``files`` is malformed in any folder."""
-    bad = (parsed.bad_files.where(file_name(F.col("path")).isin(list(files)))
-           .select("path").limit(20).collect())
-    if bad:
-        raise MalformedXml("not well-formed XML: " + ", ".join(sorted(r.path for r in bad)))
+    bad = parsed.bad_files.where(file_name(F.col("path")).isin(list(files))).select("path")
+    some = bad.orderBy("path").limit(20).collect()
+    if some:
+        raise MalformedXml(f"{bad.count()} files are not well-formed XML, such as " + ", ".join(r.path for r in some))
 
 
 def _raw(attribute: str) -> str:

@@ -1,37 +1,57 @@
 """Parse archive XML held as a table of text lines into row elements.
 
 Input columns: ``path`` (``folder/File.xml``), ``line_no`` (1-based) and
-``line``.  A file's text is its lines in ``line_no`` order joined by
-newlines.  Nothing here gathers a whole file in one place:
-
-1. Each line is split at ``<``.  Since ``<`` cannot occur inside an
-   attribute value, every piece of markup starts one piece, and a row
-   element is its piece plus any following text up to the next ``<``.
-2. What a line cannot decide alone - does it start inside a comment, does
-   it continue a tag left open on an earlier line - comes from a running
-   maximum over a narrow per-line summary (``operators.scan.prefix_max``),
-   which works chunk by chunk.
-3. Only lines that start in an unusual state (inside a comment, or
-   continuing an open tag) are joined back to the text; that set is small
-   in practice, so adaptive execution broadcasts it.
-4. Continuation text is grouped by the piece that owns it and appended.
-
-Well-formedness is checked per piece (tag grammar, quoting, references,
-duplicate attributes) and per file (unclosed comment at the end, start and
-end tags that do not pair up, text before the first markup, no element).
+``line``.  A file's text is its lines in ``line_no`` order joined by newlines.
+No file is gathered in one place, and its text is normally read once:
+
+1. Each file is cut into chunks of lines, and every chunk goes through a
+   standard XML parser as if it started between two pieces of markup.  A chunk
+   also reports how it would end from any other state (inside a comment, an
+   attribute value and so on), which tags it leaves open and which it closes.
+2. From those short reports, a walk over each file's chunks finds where chunks
+   really start and whether tags nest.
+3. Chunks that begin inside markup of an earlier chunk are rare.  They are
+   joined to it and parsed again; chunks wholly inside a comment, CDATA section
+   or processing instruction hold nothing and are left out of that.
+
+Limit: a document type declaration must end in a file's first chunk, and
+entities that it declares are known only there.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from collections.abc import Iterable
+from itertools import groupby
+from xml.parsers import expat
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from quarry.functions import xmltext as X
-from quarry.operators.scan import prefix_max
+from quarry.session import saved
 
 ROW = "row"
+CHUNK_LINES = 8192
+
+# Where a chunk can start: text, comment, CDATA section, processing instruction, tag, and "- and '-quoted value.
+STATES = "TCDPGQA"
+CLOSED_BY = {"C": "-->", "D": "]]>", "P": "?>", "Q": '"', "A": "'"}
+OPENED_BY = {"<!--": "C", "<![CDATA[": "D", "<?": "P"}
+MARKUP = re.compile(r"""<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>|<!DOCTYPE(?:[^\[>]|\[.*?\]\s*(?=>))*>
+    |</([^\s>]*)\s*>|<([^\s/>!?<"']+)[^<>"']*(?:"[^"]*"[^<>"']*|'[^']*'[^<>"']*)*>|(<)""", re.DOTALL | re.VERBOSE)
+TAG_PART = re.compile("[\"'>]")
+ILLEGAL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+
+REPORT = (StructType().add("moves", "string").add("dashes", "boolean").add("ends", ArrayType(StringType()))
+          .add("opens", ArrayType(StringType())).add("elements", "long").add("text", "boolean").add("bad", "boolean"))
+PARSED = (StructType().add("path", "string").add("chunk", "long").add("line_no", "long").add("k", "integer")
+          .add("attr_names", ArrayType(StringType())).add("attr_values", ArrayType(StringType()))
+          .add("report", REPORT))
 
 
 def file_name(path: Column) -> Column:
@@ -47,158 +67,184 @@ class ParsedXml:
     paths: DataFrame
 
 
-def _idx(n: Column) -> Column:
-    return F.sequence(F.lit(0), n - 1)
-
-
-def _is_open(parts: Column, i: Column) -> Column:
-    return (i >= 1) & F.element_at(parts, i + 1).startswith("!--")
-
-
-def _has_close(parts: Column, i: Column) -> Column:
-    p = F.element_at(parts, i + 1)
-    return F.when(_is_open(parts, i), F.locate("-->", p, 4) > 0).otherwise(p.contains("-->"))
-
-
-def _local_lines(lines: DataFrame) -> DataFrame:
-    text = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^﻿", "")).otherwise(F.col("line"))
-    text = F.regexp_replace(text, "\r$", "")
-    d = lines.select("path", "line_no", F.split(text, "<", -1).alias("parts"))
-    n = F.size("parts")
-    parts = F.col("parts")
-    last_open = F.array_max(F.filter(_idx(n), lambda i: _is_open(parts, i)))
-    last_close = F.array_max(F.filter(_idx(n), lambda i: _has_close(parts, i)))
-    last_piece = F.concat(F.lit("<"), F.element_at(parts, n))
-    return d.select(
-        "*",
-        F.when(last_open.isNotNull(), F.struct(F.col("line_no").alias("l"), last_open.alias("k")))
-        .alias("ev_open"),
-        F.when(last_close.isNotNull(), F.struct(F.col("line_no").alias("l"), last_close.alias("k")))
-        .alias("ev_close"),
-        F.when(n > 1, F.struct(F.col("line_no").alias("l"), (n - 1).alias("k"),
-                               last_piece.rlike(X.COMPLETE_MARKUP).alias("complete"))).alias("ev_lt"),
-        F.get(parts, 0).rlike(r"^\s*$").alias("blank0"))
-
-
-def _after(a: Column, b: Column) -> Column:
-    """Struct ``a`` is later than ``b`` (NULL counts as 'never')."""
-    return F.when(a.isNull(), F.lit(False)).when(b.isNull(), F.lit(True)).otherwise(a > b)
-
-
-def parse_lines(dump_lines: DataFrame, files: Iterable[str] | None = None) -> ParsedXml:
+def _leave(text: str, state: str, at: int = 0) -> tuple[int | None, str]:
+    """Where markup that is open in ``state`` ends, or None and the state at the end of ``text``."""
+    while True:
+        if state in CLOSED_BY:
+            found = text.find(CLOSED_BY[state], at)
+            if found < 0:
+                return None, state
+            at = found + len(CLOSED_BY[state])
+            if state in "CDP":
+                return at, "T"
+        part = TAG_PART.search(text, at)
+        if not part:
+            return None, "G"
+        at = part.end()
+        if part.group() == ">":
+            return at, "T"
+        state = "Q" if part.group() == '"' else "A"
+
+
+def _left_open(text: str, at: int) -> str:
+    """The state at the end of ``text`` when the markup that starts at ``at`` does not end."""
+    for mark, state in OPENED_BY.items():
+        if text.startswith(mark, at):
+            return state
+    return _leave(text, "G", at + 1)[1]
+
+
+def _moves(text: str, starts: list[int], stops: list[int], end: str) -> str:
+    """For each start state the state at the end; in lower case if the open markup does not end here."""
+    out = end
+    for state in STATES[1:]:
+        at, left = _leave(text, state)
+        if at is None:
+            out += left.lower()
+            continue
+        while True:  # until this reading meets the markup seen from the start of the text
+            k = bisect_right(starts, at) - 1
+            if k < 0 or stops[k] <= at or starts[k] == at:
+                out += end
+                break
+            m = MARKUP.search(text, at)
+            if not m or m.group(3):
+                out += _left_open(text, m.start()) if m else "T"
+                break
+            at = m.end()
+    return out
+
+
+def _parse(text: str, numbers: list[int], first: bool) -> tuple[list[tuple], dict]:
+    """Row elements (line_no, names, values) of a chunk that starts outside markup, and its report."""
+    starts, stops, ends, opens, body, stop, end = [], [], [], [], None, len(text), "T"
+    for m in MARKUP.finditer(text):
+        starts.append(m.start())
+        if m.group(3):
+            stop, end = m.start(), _left_open(text, m.start())
+            stops.append(len(text))
+            break
+        stops.append(m.end())
+        closing, opening = m.group(1), m.group(2)
+        if body is None and (closing is not None or opening):
+            body = m.start()
+        if closing is not None:
+            if opens:
+                opens.pop()
+            else:
+                ends.append(closing)
+        elif opening and text[m.end() - 2] != "/":
+            opens.append(opening)
+    body = (stop if body is None else body) if first else 0
+    report = {"moves": _moves(text, starts, stops, end), "dashes": "--" in text, "ends": ends, "opens": opens,
+              "elements": 0, "text": False, "bad": bool(ILLEGAL.search(text))}
+    rows: list[tuple] = []
+    outer = len(ends) + 1  # tags put in front so that the chunk's end tags have partners
+    depth, seen = 0, 0
+
+    def start(name, attributes):
+        nonlocal depth, seen
+        seen += 1
+        if seen > outer:
+            report["elements"] += depth == 1
+            if name == ROW:
+                number = numbers[min(parser.CurrentLineNumber, len(numbers)) - 1]
+                rows.append((number, attributes[::2], attributes[1::2]))
+        depth += 1
+
+    def stop_element(name):
+        nonlocal depth
+        depth -= 1
+
+    def characters(data):
+        if depth == 1 and data.strip(" \t\r\n"):
+            report["text"] = True
+
+    def section():
+        report["text"] |= depth == 1
+
+    parser = expat.ParserCreate("utf-8")
+    parser.ordered_attributes = parser.buffer_text = True
+    parser.StartElementHandler, parser.EndElementHandler = start, stop_element
+    parser.CharacterDataHandler, parser.StartCdataSectionHandler = characters, section
+    try:
+        parser.Parse("".join([text[:body], "<_>", *(f"<{n}>" for n in reversed(ends)), text[body:stop],
+                              *(f"</{n}>" for n in reversed(opens)), "</_>"]), True)
+    except expat.ExpatError:
+        report["bad"] = True
+    return rows, report
+
+
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(PARSED)
+    lines = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+    for (path, chunk), group in groupby(lines, key=lambda r: r[:2]):
+        numbers, texts = [], []
+        for _, _, number, line in group:
+            if not numbers or numbers[-1] != number:
+                numbers.append(number)
+                texts.append(line.removesuffix("\r").replace("\r", " "))
+        if chunk == 0:
+            texts[0] = texts[0].removeprefix("\ufeff")
+        rows, report = _parse("\n".join(texts), numbers, chunk == 0)
+        found = [(path, chunk, n, k, names, values, None) for k, (n, names, values) in enumerate(rows)]
+        found.append((path, chunk, None, None, None, None, report))
+        yield pa.record_batch([pa.array(list(c), f.type) for c, f in zip(zip(*found), schema)], schema=schema)
+
+
+def _joined(reports: pd.DataFrame) -> pd.DataFrame:
+    """Chunks that start inside markup or continue in the next one, and the chunk that they belong to."""
+    out, state, owner = [], "T", 0
+    for r in reports.sort_values("chunk").itertuples():
+        move = r.moves[STATES.index(state)]
+        owner = r.chunk if state == "T" else owner
+        hidden = move in "cdp"
+        out.append((r.path, r.chunk, owner, hidden, hidden and move == "c" and r.dashes))
+        state = move.upper()
+    table = pd.DataFrame(out, columns=["path", "chunk", "owner", "hidden", "bad"])
+    return table[table.groupby("owner")["chunk"].transform("size") > 1]
+
+
+def _badly_nested(reports: pd.DataFrame) -> pd.DataFrame:
+    """The path, if its chunks do not add up to one well-formed document."""
+    reports = reports.sort_values("chunk")
+    stack, roots, bad = [], 0, False
+    for r in reports.itertuples():
+        bad = bad or r.bad
+        for name in r.ends:
+            bad = bad or not stack or stack.pop() != name
+        if not stack:
+            roots += r.elements
+            bad = bad or r.text
+        stack.extend(r.opens)
+        if bad:
+            break
+    bad = bad or bool(stack) or roots != 1 or reports["moves"].iloc[-1][0] != "T"
+    return reports[["path"]].head(int(bad))
+
+
+def parse_lines(dump_lines: DataFrame, files: Iterable[str] | None = None,
+                chunk_lines: int = CHUNK_LINES) -> ParsedXml:
     """Parse the files of ``dump_lines`` whose name is in ``files`` (all ``.xml`` if None)."""
-    lines = dump_lines.select("path", "line_no", "line")
-    name = file_name(F.col("path"))
-    if files is None:
-        lines = lines.where(F.col("path").endswith(".xml"))
-    else:
-        lines = lines.where(name.isin(list(files)))
-    local = _local_lines(lines)
-
-    # Running state from earlier lines, on a narrow projection only.
-    narrow = local.select("path", "line_no", "ev_open", "ev_close", "ev_lt", "blank0")
-    state = prefix_max(narrow, ["path"], "line_no",
-                       {"prev_open": F.col("ev_open"), "prev_close": F.col("ev_close"),
-                        "prev_lt": F.col("ev_lt")})
-    in_comment = _after(F.col("prev_open"), F.col("prev_close"))
-    attach = F.col("prev_lt").isNotNull() & (~F.col("blank0") | ~F.col("prev_lt.complete"))
-    unusual = (state.where(in_comment | attach | (F.col("prev_lt").isNull() & ~F.col("blank0")))
-               .select("path", "line_no", "prev_open", "prev_close", "prev_lt",
-                       in_comment.alias("start_in_comment"), attach.alias("attach")))
-
-    d = local.join(unusual, ["path", "line_no"], "left")
-    parts = F.col("parts")
-    pieces = d.select("path", "line_no", "parts", "prev_open", "prev_close", "prev_lt", "attach",
-                      F.posexplode("parts").alias("k", "part"))
-    n = F.size(parts)
-    k = F.col("k")
-
-    def here(i):
-        return F.struct(F.col("line_no").alias("l"), i.alias("k"))
-
-    lo = F.array_max(F.filter(_idx(n), lambda i: (i < k) & _is_open(parts, i)))
-    lc = F.array_max(F.filter(_idx(n), lambda i: (i < k) & _has_close(parts, i)))
-    pieces = pieces.select(
-        "path", "line_no", "k", "part", "prev_lt", "attach",
-        F.greatest(F.col("prev_open"), F.when(lo.isNotNull(), here(lo))).alias("open_before"),
-        F.greatest(F.col("prev_close"), F.when(lc.isNotNull(), here(lc))).alias("close_before"))
-    pieces = pieces.select(
-        "path", "line_no", "k", "part", "prev_lt", "attach",
-        _after(F.col("open_before"), F.col("close_before")).alias("in_comment"),
-        F.col("part").startswith("!--").alias("comment_start"))
-
-    starts = (pieces.where((k >= 1) & ~F.col("in_comment") & ~F.col("comment_start"))
-              .select("path", "line_no", "k", F.concat(F.lit("<"), F.col("part")).alias("piece")))
-    cont = (pieces.where((k == 0) & F.coalesce(F.col("attach"), F.lit(False)))
-            .groupBy(F.col("path").alias("o_path"), F.col("prev_lt.l").alias("o_line"),
-                     F.col("prev_lt.k").alias("o_k"))
-            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "part"))),
-                                          lambda x: x["part"]), "\n").alias("cont")))
-    segs = starts.join(cont, (F.col("path") == F.col("o_path")) & (F.col("line_no") == F.col("o_line"))
-                       & (F.col("k") == F.col("o_k")), "left")
-    segs = segs.select("path", "line_no", "k",
-                       F.when(F.col("cont").isNull(), F.col("piece"))
-                       .otherwise(F.concat(F.col("piece"), F.lit("\n"), F.col("cont"))).alias("text"))
-
-    segs = _classify(segs)
-    elements = (segs.where((F.col("kind") == "start") & (F.col("name") == ROW))
-                .select("path", "line_no", "k", "attr_names", "attr_values", "ok"))
-    bad_files = _bad_files(local, pieces, segs)
-    paths = lines.select("path").distinct()
-    return ParsedXml(elements, bad_files, paths)
-
-
-def _classify(segs: DataFrame) -> DataFrame:
-    t = F.col("text")
-    kind = (F.when(t.startswith("</"), "end").when(t.startswith("<?"), "pi")
-            .when(t.startswith("<!"), "decl").otherwise("start"))
-    # Each pattern runs once per piece; later steps work on the short matches.
-    first = segs.select(
-        "path", "line_no", "k", kind.alias("kind"),
-        F.when(kind == "start", F.regexp_extract(t, X.START_TAG, 0)).alias("tag"),
-        F.when(kind == "end", F.regexp_extract(t, X.END_TAG, 0)).alias("end_tag"),
-        F.when(kind == "pi", F.regexp_extract(t, X.PROCESSING_INSTRUCTION, 0))
-        .when(kind == "decl", F.regexp_extract(t, "(?:" + X.DOCTYPE + ")|(?:" + X.CDATA + ")", 0))
-        .alias("other"),
-        t.alias("text"))
-    markup = F.coalesce("tag", "end_tag", "other")
-    second = first.select(
-        "path", "line_no", "k", "kind", "tag", "end_tag", markup.alias("markup"),
-        F.substring(F.col("text"), F.length(markup) + 1, 1 << 30).alias("rest"))
-    tag = F.col("tag")
-    kind = F.col("kind")
-    attr_text = F.regexp_extract(tag, X.START_TAG, 2)
-    names = X.attribute_names(attr_text)
-    raws = X.attribute_raw_values(attr_text)
-    inner = F.transform(raws, lambda v: F.substring(v, 2, F.length(v) - 2))
-    third = second.select(
-        "path", "line_no", "k", "kind", "rest", F.length("markup").alias("markup_len"),
-        F.when(kind == "start", F.regexp_extract(tag, X.START_TAG, 1))
-        .when(kind == "end", F.regexp_extract(F.col("end_tag"), r"^</([^\s/>]+)", 1)).alias("name"),
-        (F.regexp_extract(tag, X.START_TAG, 3) == "/").alias("empty"),
-        names.alias("attr_names"), inner.alias("inner"))
-    start_ok = ((F.size(F.array_distinct("attr_names")) == F.size("attr_names"))
-                & F.forall("inner", lambda v: X.references_ok(v)))
-    ok = ((F.col("markup_len") > 0) & F.when(kind == "start", start_ok).otherwise(F.lit(True))
-          & ~F.col("rest").rlike(X.BAD_AMPERSAND))
-    values = F.transform("inner", lambda v: X.decode_entities(X.normalize_attribute_space(v)))
-    return third.select("path", "line_no", "k", "kind", "name", "empty", "attr_names",
-                        values.alias("attr_values"), ok.alias("ok"))
-
-
-def _bad_files(local: DataFrame, pieces: DataFrame, segs: DataFrame) -> DataFrame:
-    """Paths that are not well-formed XML."""
-    bad_piece = segs.where(~F.col("ok")).select("path")
-    ends = local.groupBy("path").agg(F.max("ev_open").alias("o"), F.max("ev_close").alias("c"))
-    open_comment = ends.where(_after(F.col("o"), F.col("c"))).select("path")
-    leading_text = (pieces.where((F.col("k") == 0) & F.col("prev_lt").isNull()
-                                 & ~F.col("part").rlike(r"^\s*$")).select("path"))
-    unpaired_tag = (segs.where(F.col("kind").isin("start", "end"))
-                    .groupBy("path", "name")
-                    .agg(F.sum(F.when((F.col("kind") == "start") & ~F.col("empty"), 1)
-                               .when(F.col("kind") == "end", -1).otherwise(0)).alias("bal"))
-                    .where(F.col("bal") != 0).select("path"))
-    with_elements = segs.where(F.col("kind") == "start").select("path").distinct()
-    no_element = local.select("path").distinct().join(with_elements, "path", "left_anti")
-    return (bad_piece.unionByName(open_comment).unionByName(leading_text)
-            .unionByName(unpaired_tag).unionByName(no_element).distinct())
+    wanted = F.col("path").endswith(".xml") if files is None else file_name(F.col("path")).isin(list(files))
+    lines = dump_lines.where(wanted).select(
+        "path", F.floor((F.col("line_no") - 1) / chunk_lines).alias("chunk"), "line_no", "line")
+
+    def parse(d: DataFrame) -> DataFrame:
+        order = d.repartition("path", "chunk").sortWithinPartitions("path", "chunk", "line_no")
+        return saved(order.mapInArrow(_parsed, PARSED), "xml")
+
+    parsed = parse(lines)
+    reports = parsed.where(F.col("report").isNotNull()).select("path", "chunk", "report.*")
+    joined = saved(reports.groupBy("path").applyInPandas(
+        _joined, "path string, chunk long, owner long, hidden boolean, bad boolean"), "joined-chunks")
+    bad_files = joined.where("bad").select("path")
+    if not joined.isEmpty():
+        again = (lines.join(joined.where("not hidden"), ["path", "chunk"])
+                 .select("path", F.col("owner").alias("chunk"), "line_no", "line"))
+        parsed = parsed.join(joined, ["path", "chunk"], "left_anti").unionByName(parse(again))
+        reports = parsed.where(F.col("report").isNotNull()).select("path", "chunk", "report.*")
+    nested = reports.groupBy("path").applyInPandas(_badly_nested, "path string")
+    elements = parsed.where(F.col("report").isNull()).select("path", "line_no", "k", "attr_names", "attr_values")
+    return ParsedXml(elements, saved(nested.union(bad_files).distinct(), "malformed"),
+                     reports.select("path").distinct())

@@ -136,3 +136,43 @@ def test_typed_load_matches_element_tree(spark, sf01, table):
     df = spark.read.parquet(os.path.join(sf01, "dump_lines.parquet"))
     got = rows(typed_load.typed_load(df, table))
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+# Made-up documents, well-formed and not; every verdict must match a standard parser's.
+DOCUMENTS = [
+    "<a><row/></a>", "<a><b></a></b>", "</a><a>", "<a/><b/>", "<a/>text", "text<a/>", "<a>&#x1;</a>", "<a>&#xFFFF;</a>",
+    "<a>\x02</a>", "<a><!-- x -- y --></a>", "<a>\n<?xml version=\"1.0\"?></a>", "\n<?xml version=\"1.0\"?><a/>",
+    "<a 1b=\"x\"/>", "<a>]]></a>", "<a><![CDATA[ <row X=\"1\"/> <!-- ]]></a>", "<a><?pi <!-- ?><row Y=\"1\"/></a>",
+    "<a>&#99999999999999999999999;</a>", "<a b=\"&#x" + "0" * 90 + "41;\"/>", "<a b=\"1\" b=\"2\"/>", "<a b='<'/>",
+    "<a b=\"1\"c=\"2\"/>", "", "  \n ", "<!-- only -->", "<a><b>\n</b>\n<!-- <row Z=\"1\"/>\n -->\n</a>\n<!-- end -->",
+    "<a><row A=\"x > y\n z\" B='\"'/>\n</a>", "<a>\n<row A=\"1\"\n B=\"2\"\n/>\n</a>", "<a>\n<!--\n--\n-->\n</a>",
+    "<a>\n<!--\nx\n", "<a>\n<row A=\"1\n", "<a>\n<![CDATA[\n]]\n>\n]]>\n</a>", "<a>\n</a>\n<b>\n</b>", "<a>\n</a>\nx",
+    "<!DOCTYPE a>\n<a/>", "<a>&unknown;</a>", "<a>\n<b>\n<row Q=\"1\"/>\n</c>\n</a>", "<a>\n<?p\nx\n?>\n</a>",
+]
+
+
+@pytest.mark.parametrize("chunk_lines", [8192, 1])
+def test_verdicts_and_attributes_match_a_standard_parser(spark, chunk_lines):
+    df = lines_of(spark, {f"{i}/X.xml": text for i, text in enumerate(DOCUMENTS)})
+    parsed = parse_lines(df, chunk_lines=chunk_lines)
+    wanted, broken = {}, set()
+    for i, text in enumerate(DOCUMENTS):
+        try:
+            wanted[f"{i}/X.xml"] = [dict(e.attrib) for e in ET.fromstring(text).iter("row")]
+        except ET.ParseError:
+            broken.add(f"{i}/X.xml")
+    assert {r.path for r in parsed.bad_files.collect()} == broken
+    found = {path: [] for path in wanted}
+    for r in sorted(parsed.elements.collect(), key=lambda r: (r.path, r.line_no, r.k)):
+        if r.path in found:
+            found[r.path].append(dict(zip(r.attr_names, r.attr_values)))
+    assert found == wanted
+
+
+def test_values_with_a_final_line_break_do_not_parse(spark):
+    text = ('<posthistory>\n<row Id="1" CreationDate="2020-01-02&#xA;" RevisionGUID="6eb2c4891ed1bb71cca7dd9691f7cf6a&#xA;"/>\n'
+            '<row Id="2" CreationDate="0000-01-02" PostId="7&#x9;"/>\n</posthistory>')
+    df = lines_of(spark, {"x/PostHistory.xml": text})
+    got = {r.id: r for r in typed_load.typed_load(df, "post_history").collect()}
+    assert (got[1].creation_date, got[1].revision_guid, got[2].creation_date, got[2].post_id) == (None,) * 4
+    assert {(r.id, r.column) for r in typed_load.domain_violations(df).collect()} == {(1, "RevisionGUID")}
