@@ -13,8 +13,13 @@ BIG = "decimal(38,0)"
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Signed microseconds from ``start`` to ``end`` (NULL if either is NULL)."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Signed microseconds from ``start`` to ``end`` (NULL if either is NULL).
+
+    Wall-clock times are subtracted as they are, so the session's time zone and
+    its clock changes play no part.
+    """
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def epoch_micros(ts: Column) -> Column:

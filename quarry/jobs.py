@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import activity, approx, links, pairs, reports, threads
+from quarry.plans import activity, approx, history, links, pairs, people, reports, threads
 from quarry.operators import integrity
 from quarry.schema import TABLE_ORDER
 from quarry.session import new_dir, read_table
@@ -355,6 +355,30 @@ def posts_upsert_from_xml(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def tag_experts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return people.tag_experts(*_t(spark, folder, "posts", "users"), k)
+
+
+def user_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return people.user_retention(*_t(spark, folder, "users", "posts", "comments"))
+
+
+def answer_author_skew(spark: SparkSession, folder: str) -> DataFrame:
+    return people.answer_skew(*_t(spark, folder, "posts", "users"))
+
+
+def answerer_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return people.answerer_rank(*_t(spark, folder, "posts", "users"))
+
+
+def posts_as_of(spark: SparkSession, folder: str, as_of: str = "2020-01-01 00:00:00") -> DataFrame:
+    return history.posts_as_of(read_table(spark, folder, "post_history"), as_of)
+
+
+def repair_dump_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.repair_preview(all_tables(spark, folder))
+
+
 def query_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Write posts and users in the query layout; count posts per type read back."""
     from quarry.plans import layout

@@ -9,10 +9,12 @@ are never matched and never flagged.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
 from quarry.schema import PARENT_TABLES, REFERENCES, TABLE_ORDER, Reference
+from quarry.session import saved
 
 
 def parent_keys(parent: DataFrame, alias: str) -> DataFrame:
@@ -34,17 +36,19 @@ def dangling_values(child: DataFrame, column: str, parent: DataFrame, alias: str
 def flag_dangling(child: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
     """Add boolean ``flag``: true when ``column`` is non-NULL and matches no parent id.
 
-    The wide child table is joined only to the set of dangling values.  That
-    set is usually tiny, and adaptive execution broadcasts it once its
-    measured size is under the broadcast threshold, so the child is not
-    shuffled; a large set falls back to a shuffled join.  Each child row is
+    The dangling values are stored first, so Spark knows their true size when
+    it plans the join: a small set is broadcast and the wide child table is not
+    shuffled, a large one is joined by shuffling.  NULL references, which may
+    be most rows, are then spread over all tasks by row id.  Each child row is
     kept exactly once because the values are distinct.
     """
     key = f"__{flag}_value"
-    bad = dangling_values(child, column, parent, key).withColumn(f"__{flag}_hit", F.lit(True))
-    j = child.join(bad, child[column] == bad[key], "left")
+    bad = (saved(dangling_values(child, column, parent, key), "dangling")
+           .withColumn(f"__{flag}_hit", F.lit(True)).withColumn(f"__{flag}_spread", F.lit(0)))
+    spread = F.when(child[column].isNull(), F.pmod(F.hash(child["id"]), F.lit(1 << 20))).otherwise(F.lit(0))
+    j = child.join(bad, (child[column] == bad[key]) & (spread == bad[f"__{flag}_spread"]), "left")
     return (j.withColumn(flag, F.col(f"__{flag}_hit").isNotNull())
-            .drop(key, f"__{flag}_hit"))
+            .drop(key, f"__{flag}_hit", f"__{flag}_spread"))
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
@@ -120,10 +124,24 @@ def orphan_references(tables: Mapping[str, DataFrame], rules: Iterable[Reference
         parts.append(o.select(F.lit(r.table).alias("table"), F.lit(r.column).alias("column"),
                               F.col("id").cast("long").alias("row_id"),
                               F.col(r.column).cast("long").alias("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def repair_preview(tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES) -> DataFrame:
+    """What a repair would change: ``table, column, action, dangling, row_id, value``.
+
+    One row per rule and input row that it hits, with the rule's number of hits
+    in ``dangling``; a rule without hits gives one row with NULLs.
+    """
+    rules = check_rules(rules)
+    found = orphan_references(tables, rules)
+    hits = found.groupBy("table", "column").agg(F.count(F.lit(1)).alias("dangling"))
+    spark = found.sparkSession
+    named = spark.createDataFrame([(r.table, r.column, r.action) for r in rules],
+                                  "table string, column string, action string")
+    return (named.join(hits, ["table", "column"], "left").join(found, ["table", "column"], "left")
+            .select("table", "column", "action", F.coalesce("dangling", F.lit(0)).alias("dangling"),
+                    "row_id", "value"))
 
 
 def key_violations(df: DataFrame, key: str = "id") -> DataFrame:

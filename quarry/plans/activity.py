@@ -99,12 +99,12 @@ def monthly_activity(posts: DataFrame, comments: DataFrame, votes: DataFrame) ->
 
 
 def most_linked_questions(post_links: DataFrame, posts: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` posts with the most distinct linking posts, split by duplicate links."""
-    links = (post_links.where(F.col("post_id").isNotNull() & F.col("related_post_id").isNotNull())
+    """The ``k`` posts that the most distinct other posts link to, split by duplicate links."""
+    links = (post_links.where(F.col("post_id") != F.col("related_post_id"))
              .groupBy("related_post_id", "post_id")
              .agg(F.max((F.col("link_type_id") == DUPLICATE_LINK).cast("int")).alias("dup")))
     per_target = links.groupBy(F.col("related_post_id").alias("post_id")).agg(
-        _count_if(F.col("post_id") != F.col("related_post_id")).alias("linkers"),
+        F.count(F.lit(1)).alias("linkers"),
         _count_if(F.col("dup") == 1).alias("duplicates"))
     p = posts.select(F.col("id").alias("post_id"), "title")
     return (per_target.join(p, "post_id")
@@ -184,10 +184,10 @@ HAVING count(*) FILTER (WHERE q) + count(*) FILTER (WHERE a) + count(DISTINCT ci
 
 MOST_LINKED_QUESTIONS_SQL = """
 WITH l AS (SELECT related_post_id, post_id, max(CASE WHEN link_type_id = 3 THEN 1 ELSE 0 END) AS dup
-           FROM post_links WHERE post_id IS NOT NULL AND related_post_id IS NOT NULL
+           FROM post_links WHERE post_id <> related_post_id
            GROUP BY 1, 2),
 t AS (SELECT related_post_id AS post_id,
-             count(*) FILTER (WHERE post_id <> related_post_id) AS linkers,
+             count(*) AS linkers,
              count(*) FILTER (WHERE dup = 1) AS duplicates FROM l GROUP BY 1)
 SELECT t.post_id, p.title, t.linkers, t.duplicates
 FROM t JOIN posts p ON p.id = t.post_id

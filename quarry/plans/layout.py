@@ -3,7 +3,8 @@
 Posts are written partitioned by post type, so a report that wants
 questions or answers lists only that directory, and sorted by ``parent_id``
 inside each partition, so row-group statistics prune lookups by parent.
-Users are range-partitioned and sorted by reputation.
+Users are range-partitioned and sorted by reputation.  Both are split on their
+full sort key, which is unique, so no common value lands in one task.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 def write_for_queries(posts: DataFrame, users: DataFrame, target: str) -> dict[str, str]:
     base = target.rstrip("/")
     paths = {"posts": f"{base}/posts", "users": f"{base}/users"}
-    (posts.repartition("post_type_id").sortWithinPartitions("parent_id", "id")
+    (posts.repartitionByRange("post_type_id", "parent_id", "id")
+     .sortWithinPartitions("post_type_id", "parent_id", "id")
      .write.mode("overwrite").partitionBy("post_type_id").parquet(paths["posts"]))
-    (users.repartitionByRange("reputation").sortWithinPartitions("reputation", "id")
+    (users.repartitionByRange("reputation", "id").sortWithinPartitions("reputation", "id")
      .write.mode("overwrite").parquet(paths["users"]))
     return paths
 

@@ -4,11 +4,11 @@ For the answered questions that carry a topic tag, every answer counts once
 for every ordered pair of tags on its question, with the hours from question
 to answer and the answerer's reputation.  The grain is answer x tag pair.
 
-Plan shape: answers are reduced to one row per question (count, exact sum of
-answer times, sum of reputations) *before* the tag pairs are generated, so
-the quadratic pair expansion runs once per question rather than once per
-answer, and a hot question or a prolific answerer is absorbed by partial
-aggregation instead of being carried through a join.
+Where the measures allow it, answers are reduced to one row per question
+(count, exact sum of answer times, sum of reputations) before its tag pairs are
+generated.  ``tag_pair_stats`` generates them per answer instead, in the stage
+that reads the answers, which saves a shuffle for the few questions of one
+topic.  Partial aggregation absorbs a hot question or a prolific answerer.
 """
 
 from __future__ import annotations
@@ -224,7 +224,7 @@ def write_pair_totals(totals: DataFrame, path: str) -> None:
     Sorted files keep tight per-row-group min/max statistics on ``topic``, so a
     lookup of one topic reads only the row groups that can hold it.
     """
-    (totals.repartitionByRange("topic").sortWithinPartitions("topic", "tag1", "tag2")
+    (totals.repartitionByRange("topic", "tag1", "tag2").sortWithinPartitions("topic", "tag1", "tag2")
      .write.mode("overwrite").parquet(path))
 
 

@@ -71,6 +71,12 @@ class TableSpec:
     def struct(self) -> T.StructType:
         return T.StructType([T.StructField(c.name, c.spark_type, True) for c in self.columns])
 
+    def stored(self) -> T.StructType:
+        """Column types of a stored table, whose ids may have outgrown 32 bits."""
+        wide = lambda c: c.kind == INT and c.name.endswith("id")
+        return T.StructType([T.StructField(c.name, T.LongType() if wide(c) else c.spark_type, True)
+                             for c in self.columns])
+
 
 def _cols(*pairs: tuple[str, str]) -> tuple[Column, ...]:
     return tuple(Column(a, k) for a, k in pairs)

@@ -6,12 +6,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.schema import TABLES
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read one stored table ``<folder>/<name>.parquet``.
+
+    The archive's tables are read with their declared types, which saves a job
+    that would look them up in the files.
+    """
+    reader = spark.read.schema(TABLES[name].stored()) if name in TABLES else spark.read
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -29,13 +36,6 @@ def new_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_dir(spark))
-
-
 def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once below the work folder and read back.
 
@@ -61,6 +61,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def publish(spark: SparkSession, made: str, path: str) -> None:
+    """Rename the finished folder ``made`` to ``path``, which must not exist yet."""
+    fs, source = _fs(spark, made)
+    target = _fs(spark, path)[1]
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"{path} cannot take the new tables")
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, replacing any earlier one."""
     fs, p = _fs(spark, path)

@@ -71,8 +71,35 @@ def test_create_tables_resets_all_eight(spark):
 
     target = new_dir(spark, "reset")
     spark.createDataFrame([(1,)], "id int").write.parquet(f"{target}/badges.parquet")
-    paths = create_tables(spark, target)
-    assert sorted(paths) == sorted(TABLES)
-    for name, path in paths.items():
-        df = spark.read.parquet(path)
-        assert df.count() == 0 and df.schema.names == TABLES[name].column_names
+    spark.createDataFrame([(1,)], "id int").write.parquet(f"{target}/other.parquet")
+    made = create_tables(spark, target).collect()
+    assert {r.table: r.rows_removed for r in made} == {t: int(t == "badges") for t in TABLES}
+    assert {r.rows_removed for r in create_tables(spark, target).collect()} == {0}
+    for name, spec in TABLES.items():
+        df = spark.read.parquet(f"{target}/{name}.parquet")
+        assert df.count() == 0 and df.schema == spec.struct()
+        assert [(r.column, r.type) for r in sorted((r for r in made if r.table == name), key=lambda r: r.position)] == df.dtypes
+    assert spark.read.parquet(f"{target}/other.parquet").count() == 1
+
+
+def test_repair_preview_lists_every_hit(spark, sf01):
+    from quarry import jobs
+
+    hits = {(r.table, r.column): r.dangling for r in jobs.repair_dump(spark, sf01).collect()}
+    found = jobs.repair_dump_dry_run(spark, sf01).collect()
+    assert {(r.table, r.column): r.dangling for r in found} == hits and len(hits) == 14
+    assert len(found) == sum(max(n, 1) for n in hits.values())
+
+
+def test_repair_does_not_shuffle_bodies_for_a_few_dangling_values(spark, sf01):
+    from quarry import jobs
+
+    tables = jobs.all_tables(spark, sf01)
+    small = integrity.repair_table("posts", tables["posts"], tables)
+    assert "hashpartitioning" not in small._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = integrity.repair_table("posts", tables["posts"], tables)
+        assert sorted(rows(large), key=repr) == sorted(rows(small), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
