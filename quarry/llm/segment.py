@@ -97,8 +97,8 @@ class Vocabulary:
             while self.keys[slot] >= 0:
                 slot = (slot + 1) % len(self.keys)
             self.keys[slot], self.next[slot] = key, node
-        weight = -np.log(np.arange(self.size) + 3.0)
-        self.weight = np.append(weight - np.log(np.exp(weight).sum()), -np.inf)
+        self.chance = np.append(1 / (np.arange(self.size) + 3.0), 0)
+        self.chance /= self.chance.sum()
 
     @staticmethod
     def _slot(key: np.ndarray) -> np.ndarray:
@@ -155,24 +155,34 @@ class Lattice:
         code = chars[alone]
         piece[alone, 0] = np.where(code < 128, vocab.byte_ids[np.minimum(code, 127)], -code)
         self.piece = piece
-        weight = vocab.weight[np.maximum(piece, -1)]  # the last entry stands for no piece
+        weight = vocab.chance[np.maximum(piece, -1)]  # the last entry stands for no piece
         n_bytes = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
-        weight[alone, 0] = -np.log(vocab.size) * n_bytes
+        weight[alone, 0] = float(vocab.size) ** -n_bytes
         self._sum_up(weight)
 
     def _sum_up(self, weight: np.ndarray) -> None:
-        total = np.zeros(len(weight) + weight.shape[1])
+        """Add up path probabilities from the end of each word to its start.
+
+        Only ratios within a word matter, so sums that leave the comfortable
+        range are scaled back together with the following ones that they are
+        compared with.
+        """
+        width = weight.shape[1]
+        total = np.ones(len(weight) + width)
         self.chance = np.zeros(weight.shape, np.float32)
         order = np.argsort(self.left, kind="stable")
         bounds = np.searchsorted(self.left[order], np.arange(1, self.left.max(initial=0) + 2))
         for left, (a, z) in enumerate(zip(bounds, bounds[1:]), 1):
-            at, n = order[a:z], min(left, weight.shape[1])
-            score = np.stack([weight[at, e] + total[at + e + 1] for e in range(n)])
-            top = score.max(axis=0)
-            share = np.exp((score - top).astype(np.float32))
+            at, n = order[a:z], min(left, width)
+            share = weight[at, :n].T
+            for e in range(n):
+                share[e] *= total[at + e + 1]
             part = share.sum(axis=0)
-            total[at] = top + np.log(part)
             self.chance[at, :n] = (share / part).T
+            total[at] = part
+            if left >= width:
+                far = np.flatnonzero((part < 1e-100) | (part > 1e100))
+                total[at[far, None] + np.arange(width + 1)] /= part[far, None]
         self.upto = self.chance.copy()
         for e in range(1, weight.shape[1]):
             self.upto[:, e] += self.upto[:, e - 1]
@@ -188,7 +198,7 @@ class Lattice:
         who, steps = np.arange(len(at)), []
         taken = 0
         while len(who):
-            u = _uniform(key[who], taken)
+            u = _uniform(key[who] + np.uint64(taken))
             n = np.ones(len(at), np.int64)
             for edge in (u[:, None] >= self.upto[at]).T:
                 n += edge
@@ -223,23 +233,34 @@ class _Paths:
         self.text, self.at, self.n, self.word = text, at, n, word
         self.count = np.bincount(text, minlength=len(top))
         self.start = np.cumsum(self.count) - self.count
-        with np.errstate(divide="ignore"):
-            taken = lattice.chance[at, n - 1].astype(float)
-            step = np.log(taken)
-            run = np.cumsum(step)
-            base = np.concatenate([[0.0], run])[self.start]
-            self.score = np.concatenate([[0.0], run])[self.start + self.count] - base
-            self.barred = barred | (1 << (n - 1))
-            other = 1.0 - taken
-            # Where little or nothing is left, or more than one edge is barred, add up what remains.
-            sum_up = np.flatnonzero((taken > 0.9) & (taken < 1) | (barred > 0))
-            edges = np.arange(lattice.chance.shape[1])
-            other[sum_up] = np.where(self.barred[sum_up, None] >> edges & 1, 0, lattice.chance[at[sum_up]]).sum(axis=1)
-            mass = run - step - base[text] + np.log(other)
+        taken = lattice.chance[at, n - 1].astype(float)
+        step = np.log(taken)
+        run = np.cumsum(step)
+        base = np.concatenate([[0.0], run])[self.start]
+        self.score = np.concatenate([[0.0], run])[self.start + self.count] - base
+        self.barred = barred | (1 << (n - 1))
+        self.set_score = np.full(len(at), -np.inf)
+        before = run - step - base[text]
         # Edges before the branching point are shared with an older path, which keeps their sets.
         place = np.arange(len(at)) - self.start[text]
-        mass[place < first[text]] = -np.inf
-        self.set_score = _gumbel_below(mass, top[text], _uniform(seed[text], draw, 1, place))
+        mine = place >= first[text]
+        # Noise adds less than 37, so sets far less likely than the best one found need no score.
+        near = mine & (before > -60)
+        self._score_sets(lattice, np.flatnonzero(near), taken, before, place, barred, top, seed, draw)
+        short = self.best()[0] < -60 + 37
+        self._score_sets(lattice, np.flatnonzero(mine & ~near & short[text]), taken, before, place, barred, top, seed, draw)
+
+    def _score_sets(self, lattice, some, taken, before, place, barred, top, seed, draw):
+        """Perturbed scores of the sets that branch off at the edges ``some``."""
+        at, text, taken = self.at[some], self.text[some], taken[some]
+        other = 1.0 - taken
+        # Where little or nothing is left, or more than one edge is barred, add up what remains.
+        sum_up = np.flatnonzero((taken > 0.9) & (taken < 1) | (barred[some] > 0))
+        edges = np.arange(lattice.chance.shape[1])
+        other[sum_up] = np.where(self.barred[some[sum_up], None] >> edges & 1, 0, lattice.chance[at[sum_up]]).sum(axis=1)
+        with np.errstate(divide="ignore"):
+            mass = before[some] + np.log(other)
+        self.set_score[some] = _gumbel_below(mass, top[text], _uniform(seed[text], draw, 1, place[some]))
 
     def best(self) -> tuple[np.ndarray, np.ndarray]:
         """Per text the score and index of the best set."""
