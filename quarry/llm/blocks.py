@@ -17,6 +17,7 @@ from itertools import chain, groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from quarry.session import saved
@@ -63,13 +64,7 @@ def compare_cells(rows: DataFrame, key: str, handler: Handler, schema: StructTyp
               .select(*[F.col(n) for n in names if n != "home"], "place.*"))
     cell = ["cell", "block", "slice"]
     return (placed.repartition(*cell).sortWithinPartitions(*cell, F.desc("at_home"))
-            .mapInArrow(_runner(handler, pa_schema(schema)), schema))
-
-
-def pa_schema(schema: StructType) -> pa.Schema:
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    return to_arrow_schema(schema)
+            .mapInArrow(_runner(handler, to_arrow_schema(schema)), schema))
 
 
 def batches_of(results: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
@@ -68,13 +69,15 @@ NAMES = (
           ("by-nc-nd", "by nc nd", "attribution non ?commercial no ?derivatives"))
       for number in ("2.0", "2.5", "3.0", "4.0")),
 )
-# How a text says that a licence holds; {} is the name.  The last one is the name alone.
+# How a text says that a licence holds; {} is the name.
+# The last one is the name alone, where it says that it is a licence.
 GRANTS = (
     (80, r"spdx license identifier ({})"),
     (60, r"(licensed|released|distributed|published|available|provided) under( the terms of)?( the| an?)? ({})"),
     (60, r"(subject to|governed by|covered by)( the terms of)?( the| an?)? ({})"),
     (50, r"(license|licence) ({})"),
     (40, r"({}) (license|licence|licensed)"),
+    (30, r"(?=([^ ]+ ){{1,3}}licen[sc]e )({})"),
 )
 # Sentences of the licence texts themselves, and of reserved rights.
 CLAUSES = (
@@ -95,7 +98,7 @@ CLAUSES = (
 )
 CLAUSE_PRIORITY = 100
 # How sure a find of each priority is, from full text down to a name alone.
-CONFIDENCE = {100: 0.99, 80: 0.98, 60: 0.95, 50: 0.8, 40: 0.8}
+CONFIDENCE = {100: 0.99, 80: 0.98, 60: 0.95, 50: 0.8, 40: 0.8, 30: 0.8}
 PHRASE_CONFIDENCE = 0.7
 
 RULES = (*(Rule(label, key, CLAUSE_PRIORITY, text) for label, key, text in CLAUSES),
@@ -181,8 +184,6 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 1 - doubt)
 
     def run(batches):
-        from pyspark.sql.pandas.types import to_arrow_schema
-
         kinds = to_arrow_schema(StructType(fields[1:]))
         for batch in batches:
             rows = [scan(t) for t in batch.column(1).to_pylist()]

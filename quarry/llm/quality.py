@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
+PIECE_BYTES = 8192
 
 
 @lru_cache(maxsize=8)
@@ -45,8 +47,15 @@ class CompressionModel:
     weights: tuple[float, ...]
 
     def features(self, text: bytes) -> np.ndarray:
-        good, bad = (len(_compressor(d).compress(text)) for d in (self.good, self.bad))
-        x = np.array([(bad - good) / max(good, bad), np.log(good / (len(text) + 1)), np.log(len(text) + 1) / 10])
+        """Compressed sizes of the whole text, taken in equal pieces.
+
+        A long text also compresses well by repeating itself.  Pieces no longer
+        than the texts of the calibration keep the sizes comparable.
+        """
+        step = max(1, ceil(len(text) / max(1, ceil(len(text) / PIECE_BYTES))))
+        pieces = [text[k:k + step] for k in range(0, max(1, len(text)), step)]
+        good, bad = (sum(len(_compressor(d).compress(p)) for p in pieces) for d in (self.good, self.bad))
+        x = np.array([(bad - good) / max(good, bad), np.log(good / (len(text) + 1)), np.log(step + 1) / 10])
         return np.concatenate([[1.0], x, np.outer(x, x)[np.triu_indices(3)]])
 
     def score(self, text: bytes) -> float:
@@ -68,7 +77,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "quality", per_class: int = 3000,
-          excerpt: int = 8192) -> CompressionModel:
+          excerpt: int = PIECE_BYTES) -> CompressionModel:
     """Fit on a bounded sample of labelled rows.
 
     At most ``per_class`` texts of either label (1 good, 0 bad) are taken, in

@@ -18,6 +18,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from math import erfc, exp, floor, log, log2, log10, sqrt
 
 import pyarrow as pa
@@ -97,15 +98,15 @@ def evidence(token: str) -> float:
         return 1.0
     for chars, size in ENCODINGS:
         if chars.fullmatch(token):
-            order = {c: k for k, c in enumerate(sorted(set(_alphabet(chars.pattern))))}
-            return ordinary(token) if looks_random([order[c] for c in token], size) else 1.0
+            places = _places(chars)
+            return ordinary(token) if looks_random([places[c] for c in token], size) else 1.0
     return 1.0
 
 
-def _alphabet(pattern: str, known: dict[str, str] = {}) -> str:
-    if pattern not in known:
-        known[pattern] = "".join(c for c in map(chr, range(33, 127)) if re.fullmatch(pattern, c))
-    return known[pattern]
+@lru_cache
+def _places(chars: re.Pattern) -> dict[str, int]:
+    """The number of each character of an alphabet."""
+    return {c: k for k, c in enumerate(c for c in map(chr, range(33, 127)) if chars.fullmatch(c))}
 
 
 def length_class(token: str) -> int:
