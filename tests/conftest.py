@@ -1,4 +1,5 @@
 import os
+import sys
 
 import pytest
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ def spark(tmp_path_factory):
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", str(work))
+         .config("spark.executorEnv.PYTHONPATH", os.pathsep.join(filter(None, sys.path)))
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     s.sparkContext.setCheckpointDir(str(work))
