@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
-UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+AFTER_SPACE = re.compile(r" ( *[^ ]+| *\Z)")
 SLICE_CHARS = 400_000
 TABLE_BITS = 20
 NONE = np.iinfo(np.int32).min
@@ -80,7 +80,7 @@ class Vocabulary:
                 self.byte_ids[int(text[3:5], 16)] = i
                 self.raw[i] = bytes([int(text[3:5], 16)])
             elif not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i)):
-                if re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", text):
+                if re.search(f"[^{SPACE}]{SPACE}", text):
                     raise ValueError("pieces that go on after a word's end are not supported")
                 self.raw[i] = text.replace(SPACE, " ").encode()
                 for n in range(1, len(text) + 1):
@@ -127,39 +127,59 @@ def vocabulary(model: bytes) -> Vocabulary:
 
 
 class Lattice:
-    """Edges of many words; row i, column n - 1 is the piece of n characters that starts at i.
+    """Edges of many words; ``piece[n - 1, i]`` is the piece of n characters that starts at position i.
 
+    Words are numbered by falling length and positions are grouped by how many
+    characters of their word are left.  Each group then holds the first words
+    in order, so sums over all words read and write whole stretches of memory.
     ``chance`` is the probability of taking an edge when paths are drawn by
-    their total probability, and ``upto`` its running sum along the row.
+    their total probability.  ``upto`` has its running sum over n, one row for
+    each position, filled up to a power of two for a search by halves.
     """
 
     def __init__(self, vocab: Vocabulary, words: list[str]):
-        chars = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-        sizes = np.array([len(w) for w in words])
-        ends = np.cumsum(sizes + 1) - 1
-        self.start = ends - sizes
-        self.left = np.repeat(ends, sizes + 1) - np.arange(len(chars))
-        at = np.flatnonzero(self.left > 0)
-        node, found = np.zeros(len(at), np.int64), []
+        text = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
+        sizes = np.array(list(map(len, words)))
+        by_size = np.argsort(-sizes, kind="stable")
+        rank = np.empty(len(words), np.int64)
+        rank[by_size] = np.arange(len(words))
+        # How many words have at least 0, 1, 2, ... characters, and where their positions start.
+        self.count = np.cumsum(np.bincount(sizes)[::-1])[::-1]
+        self.group = np.cumsum(self.count) - self.count
+        self.start = self.group[sizes] + rank
+        self.left = np.repeat(np.arange(len(self.count)), self.count)
+        chars = np.zeros(len(self.left), np.int64)
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(text))
+        chars[self.group[left] + np.repeat(rank, sizes)] = text
+
+        at = np.arange(len(words), len(chars))
+        end, node, found = at, np.zeros(len(at), np.int64), []
         while len(at):
-            node = vocab.step(node, chars[at + len(found)])
-            ok = (node >= 0) & (self.left[at] > len(found))
-            at, node = at[ok], node[ok]
+            node = vocab.step(node, chars[end])
+            ok = np.flatnonzero(node >= 0)
+            at, node, end = at[ok], node[ok], self.after(end[ok], 1)
             found.append((at, vocab.piece_at[node]))
+            on = np.flatnonzero(end >= len(words))
+            at, node, end = at[on], node[on], end[on]
         width = max((n for n, (_, p) in enumerate(found, 1) if len(p) and p.max() >= 0), default=1)
-        piece = np.full((len(chars), width), NONE, np.int32)
+        self.piece = np.full((width, len(chars)), NONE, np.int32)
+        weight = np.zeros((width, len(chars)))
         for n, (at, ids) in enumerate(found[:width]):
-            piece[at, n] = ids
+            self.piece[n, at] = ids
+            weight[n, at] = vocab.chance[np.maximum(ids, -1)]  # the last entry stands for no piece
         # A character without a piece of its own is written as its UTF-8 bytes.
-        alone = np.flatnonzero((piece[:, 0] == NONE) & (self.left > 0))
+        alone = len(words) + np.flatnonzero(self.piece[0, len(words):] == NONE)
         code = chars[alone]
-        piece[alone, 0] = np.where(code < 128, vocab.byte_ids[np.minimum(code, 127)], -code)
-        self.piece = piece
-        weight = vocab.chance[np.maximum(piece, -1)]  # the last entry stands for no piece
+        self.piece[0, alone] = np.where(code < 128, vocab.byte_ids[np.minimum(code, 127)], -code)
         n_bytes = 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
-        weight[alone, 0] = float(vocab.size) ** -n_bytes
+        weight[0, alone] = float(vocab.size) ** -n_bytes
         self._sum_up(weight)
 
+    def after(self, at: np.ndarray, n: np.ndarray | int) -> np.ndarray:
+        """The positions ``n`` characters further on in the same words."""
+        left = self.left[at]
+        return at - self.group[left] + self.group[left - n]
+
     def _sum_up(self, weight: np.ndarray) -> None:
         """Add up path probabilities from the end of each word to its start.
 
@@ -167,27 +187,28 @@ class Lattice:
         range are scaled back together with the following ones that they are
         compared with.
         """
-        width = weight.shape[1]
-        total = np.ones(len(weight) + width)
-        self.chance = np.zeros(weight.shape, np.float32)
-        order = np.argsort(self.left, kind="stable")
-        bounds = np.searchsorted(self.left[order], np.arange(1, self.left.max(initial=0) + 2))
-        for left, (a, z) in enumerate(zip(bounds, bounds[1:]), 1):
-            at, n = order[a:z], min(left, width)
-            share = weight[at, :n].T
-            for e in range(n):
-                share[e] *= total[at + e + 1]
+        width = len(weight)
+        total = np.ones(weight.shape[1])
+        group, count = self.group.tolist(), self.count.tolist()
+        for left in range(1, len(count)):
+            here = slice(group[left], group[left] + count[left])
+            share = weight[:min(left, width), here]
+            for e, row in enumerate(share, 1):
+                row *= total[group[left - e]:group[left - e] + count[left]]
             part = share.sum(axis=0)
-            self.chance[at, :n] = (share / part).T
-            total[at] = part
+            share /= part
+            total[here] = part
             if left >= width:
                 far = np.flatnonzero((part < 1e-100) | (part > 1e100))
-                total[at[far, None] + np.arange(width + 1)] /= part[far, None]
-        self.upto = self.chance.copy()
-        for e in range(1, weight.shape[1]):
-            self.upto[:, e] += self.upto[:, e - 1]
-        last = self.chance.shape[1] - 1 - np.argmax(self.chance[:, ::-1] > 0, axis=1)
-        self.upto[np.arange(self.chance.shape[1]) >= last[:, None]] = 2  # rounding must not skip the last edge
+                if len(far):
+                    total[self.group[left - width:left + 1, None] + far] /= part[far]
+        self.chance = weight
+        self.upto = np.ones((weight.shape[1], 1 << (width - 1).bit_length()), np.float32)
+        longer = np.zeros(weight.shape[1])
+        for n in range(width - 1, 0, -1):
+            longer += weight[n]
+            # Rounding the longer pieces' share first gives exactly 0 or 1 where only one side has edges.
+            self.upto[:, n - 1] = 1 - longer.astype(np.float32)
 
     def walk(self, at: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Draw a path from each position to its word's end.
@@ -196,17 +217,23 @@ class Lattice:
         length of every edge taken.
         """
         who, steps = np.arange(len(at)), []
-        taken = 0
+        left = self.left[at]
+        rank = at - self.group[left]
+        bounds = self.upto.ravel()
         while len(who):
-            u = _uniform(key[who] + np.uint64(taken))
-            n = np.ones(len(at), np.int64)
-            for edge in (u[:, None] >= self.upto[at]).T:
-                n += edge
+            u = _uniform(key + np.uint64(len(steps)))
+            row = at * self.upto.shape[1]
+            n = np.zeros(len(at), np.int64)
+            half = self.upto.shape[1] >> 1
+            while half:
+                n += half * (u >= bounds[row + n + (half - 1)])
+                half >>= 1
+            n += 1
             steps.append((who, at, n))
-            at = at + n
-            on = self.left[at] > 0
-            who, at = who[on], at[on]
-            taken += 1
+            left = left - n
+            on = np.flatnonzero(left)
+            who, key, left, rank = who[on], key[on], left[on], rank[on]
+            at = self.group[left] + rank
         if not steps:
             return (np.zeros(0, np.int64),) * 3
         who, at, n = (np.concatenate(s) for s in zip(*steps))
@@ -226,6 +253,12 @@ def _gumbel_below(mass: np.ndarray, top: np.ndarray, u: np.ndarray) -> np.ndarra
         return np.where(mass > -np.inf, mass - np.log(np.exp(mass - top) - np.log(u)), -np.inf)
 
 
+def _free(lattice: Lattice, at: np.ndarray, barred: np.ndarray) -> np.ndarray:
+    """The chances of the edges at each position, without the barred ones."""
+    edges = np.arange(len(lattice.chance))[:, None]
+    return np.where(barred >> edges & 1, 0, lattice.chance[:, at])
+
+
 class _Paths:
     """Complete paths, one per text, and the sets of other paths that branch off at each of their edges."""
 
@@ -233,7 +266,7 @@ class _Paths:
         self.text, self.at, self.n, self.word = text, at, n, word
         self.count = np.bincount(text, minlength=len(top))
         self.start = np.cumsum(self.count) - self.count
-        taken = lattice.chance[at, n - 1].astype(float)
+        taken = lattice.chance[n - 1, at]
         step = np.log(taken)
         run = np.cumsum(step)
         base = np.concatenate([[0.0], run])[self.start]
@@ -254,10 +287,9 @@ class _Paths:
         """Perturbed scores of the sets that branch off at the edges ``some``."""
         at, text, taken = self.at[some], self.text[some], taken[some]
         other = 1.0 - taken
-        # Where little or nothing is left, or more than one edge is barred, add up what remains.
-        sum_up = np.flatnonzero((taken > 0.9) & (taken < 1) | (barred[some] > 0))
-        edges = np.arange(lattice.chance.shape[1])
-        other[sum_up] = np.where(self.barred[some[sum_up], None] >> edges & 1, 0, lattice.chance[at[sum_up]]).sum(axis=1)
+        # Where very little is left, or more than one edge is barred, add up what remains.
+        sum_up = np.flatnonzero((taken > 1 - 1e-9) & (taken < 1) | (barred[some] > 0))
+        other[sum_up] = _free(lattice, at[sum_up], self.barred[some[sum_up]]).sum(axis=0)
         with np.errstate(divide="ignore"):
             mass = before[some] + np.log(other)
         self.set_score[some] = _gumbel_below(mass, top[text], _uniform(seed[text], draw, 1, place[some]))
@@ -307,24 +339,22 @@ def sample_paths(lattice: Lattice, words: np.ndarray, n_words: np.ndarray, seed:
             edge = index[s][mine]
             before = _ranges(path.start[mine], edge - path.start[mine])
             kept.append((path.at[before], path.n[before], path.word[before], np.zeros(len(before), np.int64)))
-            free = np.where(path.barred[edge][:, None] >> np.arange(lattice.chance.shape[1]) & 1, 0,
-                            lattice.chance[path.at[edge]]).astype(float)
-            upto = np.cumsum(free, axis=1)
-            aim = _uniform(seed[mine], draw, 2) * upto[:, -1]
-            n = np.minimum((aim[:, None] >= upto).sum(axis=1), free.shape[1] - 1) + 1
+            upto = np.cumsum(_free(lattice, path.at[edge], path.barred[edge]), axis=0)
+            n = (_uniform(seed[mine], draw, 2) * upto[-1] >= upto[:-1]).sum(axis=0) + 1
             branch.append((path.at[edge], n, path.word[edge], path.barred[edge]))
             path.set_score[edge] = -np.inf
         at, n, word, barred = (np.concatenate(b) for b in zip(*branch))
-        inside = lattice.left[at + n] > 0
+        onward = lattice.after(at, n)
+        inside = lattice.left[onward] > 0
         rest = _ranges(word + 1, offset[text_of[word]] + n_words[text_of[word]] - word - 1)
         fresh_word = np.concatenate([word[inside], rest])
-        fresh = draw_from(np.concatenate([(at + n)[inside], lattice.start[words[rest]]]), fresh_word, draw)
+        fresh = draw_from(np.concatenate([onward[inside], lattice.start[words[rest]]]), fresh_word, draw)
         parts = [*kept, (at, n, word, barred), (*fresh, np.zeros(len(fresh[0]), np.int64))]
         first = np.zeros(len(texts), np.int64)
         shared = np.concatenate([p[2] for p in kept])
         first[:] = np.bincount(text_of[shared], minlength=len(texts))
         at, n, word, barred = (np.concatenate(p) for p in zip(*parts))
-        order = np.lexsort((at, word))
+        order = np.argsort(word, kind="stable")  # within a word the parts are in order
         at, n, word, barred = at[order], n[order], word[order], barred[order]
         found.append(_Paths(lattice, text_of[word], at, n, word, barred, first, top, seed, draw))
         yield np.flatnonzero(top > -np.inf), found[-1]
@@ -343,22 +373,31 @@ def _with_bytes(vocab: Vocabulary, pieces: np.ndarray, text: np.ndarray) -> tupl
     return np.where(plain < 0, table[which, inner], plain), np.repeat(text, sizes)
 
 
+def _words(text: str) -> list[str]:
+    """The text cut at spaces; of several in a row, all but the first stay with the next word."""
+    text = text.replace(SPACE, " ")
+    return AFTER_SPACE.findall(" " + text) if "  " in text else text.split(" ")
+
+
 def sample_slice(vocab: Vocabulary, keys: list, texts: list[str | None], k: int, seed: int) -> Iterator[tuple]:
     """``row, rank, piece ids, log probability, log inclusion probability`` of up to k samples per text."""
     index: dict[str, int] = defaultdict(count().__next__)
-    rows = [list(map(index.__getitem__, UNITS.findall(SPACE + t.replace(" ", SPACE)))) if t else [] for t in texts]
-    n_words = np.array(list(map(len, rows)))
+    words, n_words = [], []
+    for text in texts:
+        found = _words(text) if text else []
+        words.extend(map(index.__getitem__, found))
+        n_words.append(len(found))
+    n_words = np.array(n_words)
     for row in np.flatnonzero(n_words == 0).tolist():
         yield row, 1, np.zeros(0, np.int32), 0.0, 0.0
     some = np.flatnonzero(n_words)
     if not len(some):
         return
-    lattice = Lattice(vocab, list(index))
-    words = np.concatenate([np.array(rows[r], np.int64) for r in some])
+    lattice = Lattice(vocab, [SPACE + w.replace(" ", SPACE) for w in index])
     seeds = np.array([xxhash.xxh64_intdigest(str(keys[r]).encode(), seed) for r in some], np.uint64)
-    *rounds, left = sample_paths(lattice, words, n_words[some], seeds, k)
+    *rounds, left = sample_paths(lattice, np.array(words), n_words[some], seeds, k)
     for rank, (members, path) in enumerate(rounds, 1):
-        ids, text = _with_bytes(vocab, lattice.piece[path.at, path.n - 1], path.text)
+        ids, text = _with_bytes(vocab, lattice.piece[path.n - 1, path.at], path.text)
         ends = np.searchsorted(text, np.arange(len(some)), "right")
         starts = np.searchsorted(text, np.arange(len(some)))
         with np.errstate(over="ignore", divide="ignore"):

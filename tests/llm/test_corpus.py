@@ -66,7 +66,7 @@ def model():
 
 
 TEXTS = [None, "", " ", "\n", "a", "the cat", "Hello  world\n é ① ﬁ\t x ", "日本語のテキスト 🎉", "x" * 3000,
-         "many words here " * 300, "A_b-c(d) = {e};\r\n"]
+         "many words here " * 300, "  both  ends   ", "A_b-c(d) = {e};\r\n"]
 
 
 def test_samples_are_distinct_and_decode(spark, model):
