@@ -22,14 +22,67 @@ class Rule(NamedTuple):
     path: str
 
 
-# One strict term is enough to reject a URL.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "viagra", "cialis", "escorts", "warez", "spam", "malware")
+# One strict term is enough to reject a URL.  URLs are mostly written without accents.
+STRICT_TERMS = tuple(dict.fromkeys("""
+    porn porno porns pornos pornographic pornstar pornstars pornhub porntube xxx hentai milf milfs gangbang bukkake
+    blowjob blowjobs handjob handjobs cumshot cumshots creampie deepthroat threesome upskirt camgirl camgirls camsex
+    sexcam sexcams sexchat sexshop sextoys sextape sextube livesex cybersex phonesex bdsm fetish femdom escort-service
+    escorts callgirl callgirls striptease stripper strippers stripclub shemale shemales nudes nsfw x-rated onlyfans-leaks
+    hookups sugardaddy swingers masturbation orgasm orgasms orgy dildo dildos bestiality incest upornia redtube youporn
+    xvideos xhamster xnxx brazzers
+    viagra cialis levitra sildenafil tadalafil kamagra xanax valium tramadol oxycontin phentermine ambien modafinil
+    cheap-meds online-pharmacy no-prescription without-prescription penis-enlargement male-enhancement
+    online-casino online-casinos casino-online casino-bonus online-slots slots-online slot-machines free-spins roulette
+    blackjack baccarat sportsbook sportsbooks sports-betting bet365 1xbet online-betting online-gambling pokies
+    videopoker bookmaker bookmakers
+    payday payday-loan payday-loans paydayloans cash-advance bad-credit-loans get-rich-quick make-money-fast
+    warez keygens serialz crackz nulled cracked-software torrentz piratebay rapidshare-download
+    spam malware spyware-download scareware clickbait linkfarm doorway-page buy-backlinks buy-followers
+    replica-watches fake-watches replica-handbags fake-passport fake-id
+    pornofilm pornofilme pornovideos sexfilme sexvideos sexkontakte sextreffen sexanzeigen hobbyhuren huren nutten
+    bordell bordelle fickfilme ficken fickkontakte muschi titten erotikchat erotikshop telefonsex seitensprung
+    gluecksspiel gluecksspiele glucksspiel spielautomaten spielhalle sportwetten wettanbieter wettbonus freispiele
+    potenzmittel rezeptfrei ohne-rezept sofortkredit kredit-ohne-schufa
+    pornographie pornographique porno-gratuit sexe-gratuit salope salopes branlette fellation sodomie partouze
+    libertinage echangiste echangistes beurette nichons plan-cul plans-cul rencontre-sexe telephone-rose
+    casino-en-ligne machines-a-sous machine-a-sous jeux-d-argent paris-sportifs pari-sportif tours-gratuits
+    sans-ordonnance pharmacie-en-ligne credit-sans-justificatif
+    pornografia pornografico putas prostitutas follando follar culonas tetonas mamadas corridas-faciales chochos
+    sexo-gratis videos-porno videos-xxx contactos-sexuales lineas-eroticas tragamonedas tragaperras ruleta
+    casino-en-linea casinos-en-linea apuestas-deportivas casa-de-apuestas casas-de-apuestas giros-gratis
+    sin-receta farmacia-en-linea creditos-rapidos prestamos-rapidos
+""".split()))
+# In all these languages an X beside a word for films or for adults is the rating of pornography.
+STRICT_TERMS += tuple(f"{word}{mark}x" for mark in "-_" for word in (
+    "films", "peliculas", "adult", "adults", "adulte", "adultes", "adulto", "adultos", "erwachsene"))
 # Soft terms are common in good URLs too; their weights add up over distinct terms.
-SOFT_TERMS = {"casino": 1.5, "poker": 1.5, "betting": 1.5, "bets": 1.5, "pills": 1.5, "pharmacy": 1.0,
-              "loans": 1.0, "jackpot": 1.5, "adult": 1.0, "dating": 1.0, "sex": 1.5, "nude": 1.5, "torrent": 1.0,
-              "crack": 1.0, "keygen": 1.5, "cheap": 1.0, "free": 0.5, "win": 0.5, "bonus": 0.5, "discount": 0.5,
-              "ads": 1.0, "track": 1.0, "popup": 1.0, "replica": 1.0, "farm": 0.5}
+SOFT_TERMS = {term: weight for weight, terms in {
+    1.5: """
+        casino casinos kasino poker betting bets jackpot jackpots gambling gamble slots wager lottery bingo
+        pills sex sexy sexual nude naked erotic erotica topless lingerie-models webcam-girls keygen escort
+        wetten lotterie nackt nackte erotik erotisch sexkino tabletten-kaufen
+        sexe nue nues erotique erotiques coquine coquines loterie pilules
+        sexo desnuda desnudas erotico erotica apuestas loteria pastillas""",
+    1.0: """
+        pharmacy meds steroids botox weightloss diet-pills loan loans lender refinance debt forex bitcoin-profit
+        adult adults dating hookup singles flirt webcam webcams hot-girls babes kinky sensual lust
+        torrent torrents crack cracked serials hacked cheats cheap replica replicas counterfeit knockoff
+        ads adserver popup popups popunder track tracker clicks backlinks followers
+        apotheke kredit kredite schulden abnehmen billig billige dating-seite singleboerse partnersuche flirten
+        raubkopie werbung gewinnspiel gewinnspiele
+        pharmacie credit credits minceur maigrir rencontre rencontres celibataires adulte adultes contrefacon
+        publicite pas-cher
+        farmacia prestamo prestamos adelgazar citas solteras adulto adultos barato baratos barata baratas
+        falsificado publicidad""",
+    0.5: """
+        free win winner winners bonus discount discounts prize prizes promo coupon coupons deals cash rich instant
+        guaranteed unlimited farm
+        gratis kostenlos gewinnen gewinn rabatt rabatte gutschein gutscheine schnaeppchen sofort
+        gratuit gratuits gratuite gagner gagnant remise remises soldes cadeau cadeaux
+        ganar ganador premio premios descuento descuentos oferta ofertas regalo regalos""",
+}.items() for term in terms.split()}
 SOFT_LIMIT = 2.0
+SOFT_SEVERAL = 3  # so many distinct soft terms reject a URL whatever they weigh
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -72,31 +125,36 @@ def distinct_terms(url: str, terms: tuple[str, ...]) -> set[str]:
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), id_col: str = "page_id", url_col: str = "url",
                strict: Sequence[str] = STRICT_TERMS, soft: dict[str, float] = SOFT_TERMS,
-               soft_limit: float = SOFT_LIMIT) -> DataFrame:
+               soft_limit: float = SOFT_LIMIT, soft_several: int = SOFT_SEVERAL) -> DataFrame:
     """``id_col, host, path, rule, verdict, strict_hits, soft_weight`` for every row.
 
     The longest fitting rule decides.  Where none fits, a URL is blocked if it
-    holds a strict term or if its distinct soft terms weigh ``soft_limit`` or
-    more; a single soft term never suffices.  A null or empty URL has no terms
-    and is allowed.  Vocabulary and rules are settings, not data, and stay small.
+    holds a strict term, if its distinct soft terms weigh ``soft_limit`` or
+    more, or if there are ``soft_several`` of them; a single soft term never
+    suffices, and a term and its plural in -s are one.  A null or empty URL has
+    no terms and is allowed.  Vocabulary and rules are settings, not data, and
+    stay small.
     """
-    if soft and max(soft.values()) >= soft_limit:
+    if soft and (max(soft.values()) >= soft_limit or soft_several < 2):
         raise ValueError("a single soft term would reach the limit")
-    terms = (*strict, *soft)
+    terms, strict = (*strict, *soft), frozenset(strict)
     schema = StructType([pages.schema[id_col], pages.schema[url_col], StructField("strict_hits", IntegerType()),
-                         StructField("soft_weight", DoubleType())])
+                         StructField("soft_hits", IntegerType()), StructField("soft_weight", DoubleType())])
 
     def run(batches):
         for batch in batches:
             hits = [distinct_terms(u, terms) if u else () for u in batch.column(1).to_pylist()]
+            weights = [{t.removesuffix("s"): soft[t] for t in sorted(h) if t in soft} for h in hits]
             yield pa.record_batch([*batch.columns, pa.array([sum(t in strict for t in h) for h in hits], pa.int32()),
-                                   pa.array([float(sum(soft.get(t, 0) for t in h)) for h in hits], pa.float64())],
+                                   pa.array(map(len, weights), pa.int32()),
+                                   pa.array([float(sum(w.values())) for w in weights], pa.float64())],
                                   schema.names)
 
     judged = pages.select(id_col, url_col).mapInArrow(run, schema)
     host, path = split_url(F.col(url_col))
-    worded = F.when((F.col("strict_hits") > 0) | (F.col("soft_weight") >= soft_limit), "block").otherwise("allow")
-    return (judged.select(id_col, host.alias("host"), path.alias("path"), "strict_hits", "soft_weight")
+    bad = ((F.col("strict_hits") > 0) | (F.col("soft_weight") >= soft_limit) | (F.col("soft_hits") >= soft_several))
+    worded = F.when(bad, "block").otherwise("allow")
+    return (judged.select(id_col, host.alias("host"), path.alias("path"), "strict_hits", "soft_hits", "soft_weight")
             .withColumn("hit", longest_rule(F.col("host"), F.col("path"), rules))
             .select(id_col, "host", "path", "hit.rule", F.coalesce("hit.verdict", worded).alias("verdict"),
                     "strict_hits", "soft_weight"))

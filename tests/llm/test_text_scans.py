@@ -103,6 +103,17 @@ def test_url_rules_and_terms(spark):
     assert urls.judge_urls(df.limit(0), RULES).count() == 0
 
 
+def test_url_vocabulary(spark):
+    bad = ["online-slots.org", "best-payday.org", "roulette.org/play", "free-discount-bonus.org", "blog.adult-x.org",
+           "sportwetten.org", "a.org/machines-a-sous", "apuestas-deportivas.org", "kredit-sofort-gratis.org",
+           "rencontres-coquines.org"]
+    good = ["a.org/adult-education", "a.org/loan/loans", "a.org/free-software", "a.org/poker", "a.org/time-slots?x=1",
+            "bibliothek.org/kostenlos", "a.org/credit/credits", "a.org/premios/premio", "sussex.org"]
+    df = spark.createDataFrame([(i, f"http://{u}") for i, u in enumerate(bad + good)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in urls.judge_urls(df).collect()}
+    assert [u for i, u in enumerate(bad + good) if (got[i] == "block") != (u in bad)] == []
+
+
 def test_quality_on_held_out_texts(spark):
     rnd = random.Random(2)
     words = ["".join(rnd.choice("aeiourstln") for _ in range(rnd.randint(2, 8))) for _ in range(500)]
