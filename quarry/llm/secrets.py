@@ -33,12 +33,14 @@ ASSIGN_MIN = 8
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+# What the randomness tests read: "=" only pads the end, so the value in name=value stands on its own.
+TESTED_MIN = 20
+TESTED = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{TESTED_MIN},}}(?:=+(?![A-Za-z0-9+/_=-]))?")
 
 # Alphabets in the order in which they are tried.
 ENCODINGS = tuple((re.compile(rf"[{chars}]+"), size) for chars, size in (
     ("0-9a-f", 16), ("0-9A-F", 16), ("A-Z2-7", 32), ("a-z0-9", 36), ("A-Z0-9", 36),
     ("A-Za-z0-9", 62), ("A-Za-z0-9+/", 64), ("A-Za-z0-9_-", 64), ("A-Za-z0-9+/_-", 66)))
-TESTED_MIN = 20
 ACCEPT = 0.001  # a randomness test rejects below this probability
 
 # Ordinary writing: sums of squared and cubed letter frequencies, and how often
@@ -119,10 +121,8 @@ def _step(p: float) -> int:
 
 def _tested(text: str) -> Iterator[tuple[int, int, int, int]]:
     """``start, end, length class, evidence step`` of every unbroken string that is long enough."""
-    for m in UNBROKEN.finditer(text):
-        token = m.group()
-        if len(token) >= TESTED_MIN:
-            yield m.start(), m.end(), length_class(token), _step(evidence(token))
+    for m in TESTED.finditer(text):
+        yield m.start(), m.end(), length_class(m.group()), _step(evidence(m.group()))
 
 
 def thresholds(docs: DataFrame, text_col: str, rate: float) -> dict[int, int]:
@@ -164,11 +164,11 @@ def spans_of(text: str | None, limits: dict[int, int]) -> list[tuple[str, int, i
     for m in UNBROKEN.finditer(text):
         for kind, pattern in (("access", ACCESS), ("hex", HEX)):
             found += [(kind, x.start(), x.end()) for x in pattern.finditer(text, m.start(), m.end())]
-        if m.end() - m.start() >= TESTED_MIN:
-            limit = limits.get(length_class(m.group()))
-            known = any(a <= m.start() and m.end() <= z for _, a, z in found)
-            if limit is not None and not known and _step(evidence(m.group())) >= limit:
-                found.append(("random", m.start(), m.end()))
+    for m in TESTED.finditer(text):
+        limit = limits.get(length_class(m.group()))
+        if limit is not None and _step(evidence(m.group())) >= limit and not any(
+                a <= m.start() and m.end() <= z for _, a, z in found):
+            found.append(("random", m.start(), m.end()))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

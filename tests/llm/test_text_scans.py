@@ -55,6 +55,19 @@ def test_masked_texts_hold_no_secret(spark):
     assert secrets.find_secrets(df.limit(0)).count() == 0
 
 
+def test_random_values_after_a_name(spark):
+    rnd = random.Random(8)
+    keys = ["".join(rnd.choice(string.ascii_letters + string.digits) for _ in range(40)) for _ in range(40)]
+    forms = ["AWS_SECRET_ACCESS_KEY={}", "https://a.org/f?sig={}&part=1", "export SIGNING={}==", "a=b={}"]
+    texts = [forms[i % 4].format(k) for i, k in enumerate(keys)]
+    texts += ["title=internationalisation_of_things&page=donaudampfschifffahrtsgesellschaft"] * 60
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in secrets.mask_secrets(df).collect()}
+    hidden = [masked[i] == forms[i % 4].replace("{}==", "{}").format("[secret]") for i in range(40)]
+    assert sum(hidden) >= 38
+    assert all(masked[i] == texts[i] for i in range(40, 100))
+
+
 def test_licence_phrases_and_rules(spark):
     texts = [None, "", "Released under the MIT License.", "Licensed under CC BY-NC 4.0.",
              "MIT\nLicense mit-license, the Apache_License, version 2.0 é", "submit license", "mit é license",
