@@ -88,6 +88,22 @@ def test_licence_phrases_and_rules(spark):
     assert "apache-2.0" in labels(4) and not labels(5) and not labels(8) and got[8].score == 0
 
 
+def test_licences_without_version_or_grant():
+    cases = {"available under the Creative Commons Attribution-ShareAlike License": {"cc-by-sa"},
+             "Photo: CC BY-SA 4.0": {"cc-by-sa-4.0"}, "this code is GPLv3": {"gpl-3.0"},
+             "Released under the LGPL.": {"lgpl"}, "licensed under the GNU Affero General Public License": {"agpl"},
+             "published under the GNU Free Documentation License": {"gfdl"},
+             "distributed under the SIL Open Font License, Version 1.1": {"ofl-1.1"},
+             "You may use it under the Artistic License": {"artistic"},
+             "Creative Commons Namensnennung - Weitergabe unter gleichen Bedingungen 3.0": {"cc-by-sa-3.0"},
+             "Foto: Creative Commons Reconocimiento-CompartirIgual": {"cc-by-sa"},
+             "Tous droits réservés": {"reserved"}, "the MIT and the ISC": set(), "sent to you in cc by mail": set(),
+             "a film that takes artistic license": set(), "une voiture au GPL": set(), "apache helicopters": set()}
+    for text, labels in cases.items():
+        joined = b" " + b" ".join(licenses.words_of(text.encode())) + b" "
+        assert {r.label for r, _, _ in licenses.detections(joined)} == labels, text
+
+
 def test_longer_finds_of_higher_priority_win():
     joined = b" licensed under the apache license version 2 0 "
     assert [(r.label, r.priority) for r, _, _ in licenses.detections(joined)] == [("apache-2.0", 60)]
