@@ -42,11 +42,28 @@ def bounds(q, c) -> tuple[np.ndarray, np.ndarray]:
     return rough - error, rough + error
 
 
+def offer(heap: list[tuple[float, int]], item: tuple[float, int], k: int) -> None:
+    """Keep the ``k`` largest (-distance, -id) in ``heap``, each id once."""
+    if len(heap) == k and item <= heap[0]:
+        return
+    for n, (_, own_id) in enumerate(heap):
+        if own_id == item[1]:
+            if item > heap[n]:
+                heap[n] = item
+                heapq.heapify(heap)
+            return
+    (heapq.heappush if len(heap) < k else heapq.heapreplace)(heap, item)
+
+
 def _nearest(k: int):
     def search(best, limit, ids, x, rough, own_ids, y):
         low, high = bounds(rough, quantised(y))
         low[ids[:, None] == own_ids] = np.inf
         high[ids[:, None] == own_ids] = np.inf
+        order = np.argsort(own_ids, kind="stable")
+        starts = np.flatnonzero(np.diff(own_ids[order], prepend=own_ids[order[0]] - 1))
+        if len(starts) < len(own_ids):  # repeated ids count once
+            high = np.minimum.reduceat(high[:, order], starts, axis=1)
         if high.shape[1] > k:
             limit = np.minimum(limit, np.partition(high, k - 1, axis=1)[:, k - 1])
         i, j = np.nonzero((low <= limit[:, None]) & (low < np.inf))
@@ -54,11 +71,7 @@ def _nearest(k: int):
             p, q = i[m:m + EXACT_AT_ONCE], j[m:m + EXACT_AT_ONCE]
             exact = np.sqrt(((x[p] - y[q]) ** 2).sum(axis=1))
             for row, item in zip(p.tolist(), zip((-exact).tolist(), (-own_ids[q]).tolist())):
-                heap = best[row]
-                if len(heap) < k:
-                    heapq.heappush(heap, item)
-                elif item > heap[0]:
-                    heapq.heapreplace(heap, item)
+                offer(best[row], item, k)
         return np.array([-h[0][0] if len(h) == k else np.inf for h in best])
 
     def handler(homes, visitors, first):
@@ -80,13 +93,15 @@ def _nearest(k: int):
 
 def nearest(rows: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id",
             vector_col: str = "embedding") -> DataFrame:
-    """``query_id, rank, vec_id, score``: the ``k`` nearest other rows of each query row.
+    """``query_id, rank, vec_id, score``: the ``k`` nearest other ids of each query id.
 
     ``score`` is the Euclidean distance in double precision; ties go to the
     smaller id, and a query with fewer candidates gets all of them.  Vectors
     that are null, zero, or hold null or non-finite components take no part,
     nor do rows without an id; vectors are compared with those of their own
-    length.  The result is exact.
+    length.  An id counts once however many rows have it: if their vectors
+    differ, its distance to another id is the smallest between any two of their
+    vectors.  The result is exact.
     """
     good = rows.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull())
     part = lambda d, home: d.select(F.size(vector_col).cast("long").alias("cell"), F.lit(home).alias("home"),
@@ -96,5 +111,6 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_i
     found = compare_cells(part(good.where(is_query), True).unionByName(part(good, False)), "id",
                           _nearest(k), schema, among_homes=False)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

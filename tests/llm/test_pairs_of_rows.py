@@ -89,6 +89,24 @@ def test_nearest_rows_are_exact(spark, vectors):
         assert np.allclose([f[2] for f in sorted(found)], [n[0] for n in near], rtol=1e-12)
 
 
+def test_repeated_ids_take_one_place(spark, vectors):
+    rows = [r for r in vectors if usable(r) and len(r[1]) == 24]
+    once = spark.createDataFrame(rows, VECTORS)
+    wanted = sorted(neighbours.nearest(once, once.vec_id % 7 == 0, k=5).collect())
+    again = spark.createDataFrame(rows * 3, VECTORS)
+    assert sorted(neighbours.nearest(again, again.vec_id % 7 == 0, k=5).collect()) == wanted
+    mixed = rows + [(r[0], rows[(i * 5 + 1) % len(rows)][1], *r[2:]) for i, r in enumerate(rows)]  # two vectors an id
+    df = spark.createDataFrame(mixed, VECTORS)
+    got = {}
+    for r in sorted(neighbours.nearest(df, df.vec_id % 7 == 0, k=5).collect()):
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    ids, x = np.array([r[0] for r in mixed]), np.array([r[1] for r in mixed])
+    for query, found in got.items():
+        distance = np.sqrt(((x[ids == query][:, None] - x) ** 2).sum(axis=2)).min(axis=0)
+        near = sorted((distance[ids == other].min(), other) for other in set(ids.tolist()) - {query})
+        assert found == [n[1] for n in near[:5]]
+
+
 def test_distance_bounds_hold():
     rng = np.random.default_rng(1)
     x, y = rng.normal(size=(30, 40)) * 5, rng.normal(size=(50, 40))
