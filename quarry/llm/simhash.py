@@ -136,7 +136,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one row of each near-duplicate group: that of the smallest id."""
-    kept = (near_duplicates(docs, id_col, text_col, shingle, radius)
-            .where(F.col(id_col) == F.col("component_id")).select(id_col))
-    return docs.join(kept.distinct(), id_col, "left_semi")
+    """``docs`` with one row of each near-duplicate group: that of the smallest id.
+
+    Rows without an id come after all others, and rows with equal ids go by a
+    hash of their text.  So a group without any id keeps a row too, and of
+    copies under one id a single one stays.
+    """
+    # Ids can be missing or repeated; the stored row numbers are neither.
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(rows.select("_row", text_col), "_row", text_col, shingle, radius)
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
+                     F.xxhash64(text_col).alias("text"), F.col("_row").alias("row"))
+    kept = (rows.select("_row", order.alias("order")).join(groups, "_row")
+            .groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first.row").alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)

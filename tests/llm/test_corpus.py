@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quarry.llm import chat, mixing, segment
 
 
@@ -60,6 +61,14 @@ def test_mixing_nothing(spark):
     assert mixing.mix(df, {"lang": df.lang}, {}).count() == 0
 
 
+def test_documents_without_an_id_are_mixed_in(spark):
+    rows = [(None if i % 2 else i // 4, f"text {i}", "en", "a") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.meet_weights(spark, df, "").collect()
+    assert len(kept) == len(set(kept)) == 320 and set(map(tuple, kept)) <= set(rows)
+    assert 120 < sum(r.doc_id is None for r in kept) < 200
+
+
 @pytest.fixture(scope="module")
 def model():
     return segment.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))

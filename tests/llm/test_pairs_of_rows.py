@@ -163,3 +163,13 @@ def test_one_row_stays_of_each_group(spark):
                                "doc_id long, text string")
     assert sorted(r.doc_id for r in simhash.one_per_group(df).collect()) == [1, 2, 4]
     assert simhash.one_per_group(df.limit(0)).count() == 0
+
+
+def test_one_row_stays_where_ids_are_missing_or_repeated(spark):
+    rows = [(None, "only here"), (None, "twice without id"), (None, "twice without id"), (7, "delivered again"),
+            (7, "delivered again"), (7, "another text"), (None, "with and without"), (9, "with and without"),
+            (8, "with and without")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert sorted(map(tuple, simhash.one_per_group(df).collect()), key=str) == sorted([
+        (None, "only here"), (None, "twice without id"), (7, "delivered again"), (7, "another text"),
+        (8, "with and without")], key=str)
