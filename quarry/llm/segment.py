@@ -18,6 +18,7 @@ text, so a row gets the same samples wherever it is processed.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import xxhash
 from pyspark.sql import DataFrame, functions as F
@@ -407,8 +409,14 @@ def sample_slice(vocab: Vocabulary, keys: list, texts: list[str | None], k: int,
             yield int(some[m]), rank, ids[starts[m]:ends[m]], float(path.score[m]), float(chance[m])
 
 
+def _digests(pieces: pa.ListArray, raw: pa.Array) -> pa.Array:
+    """SHA-256 of each row's decoded text, which starts after the space mark that every text gets."""
+    texts = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, raw.take(pieces.values)), b"")
+    return pa.array([hashlib.sha256(t.as_py()[1:]).hexdigest() for t in texts], pa.string())
+
+
 def sample_segmentations(docs: DataFrame, model: bytes, k: int = 2, seed: int = 0, id_col: str = "doc_id",
-                         text_col: str = "text") -> DataFrame:
+                         text_col: str = "text", digest_col: str | None = None) -> DataFrame:
     """``id_col, rank, pieces, log_prob, log_inclusion``: up to ``k`` distinct segmentations per row.
 
     Ranks start at 1.  ``log_prob`` is the segmentation's log probability and
@@ -416,14 +424,17 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = 2, seed: int =
     threshold that the search ended with; weighting samples by its inverse
     gives unbiased sums.  A text with fewer than k segmentations yields all of
     them.  A null or empty text has one, without pieces.  Rows with equal ids
-    and texts get equal samples.
+    and texts get equal samples.  With ``digest_col``, the pieces are decoded
+    again and that column has the SHA-256 digest of the text they give.
     """
     schema = StructType([docs.schema[id_col], StructField("rank", IntegerType()),
                          StructField("pieces", ArrayType(IntegerType())), StructField("log_prob", DoubleType()),
-                         StructField("log_inclusion", DoubleType())])
+                         StructField("log_inclusion", DoubleType()),
+                         *([StructField(digest_col, StringType())] if digest_col else [])])
 
     def run(batches):
         vocab = vocabulary(model)
+        raw = pa.array(vocab.raw, pa.binary())
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1).to_pylist()
             ends = np.cumsum([len(t or "") for t in texts]) // SLICE_CHARS
@@ -436,7 +447,8 @@ def sample_segmentations(docs: DataFrame, model: bytes, k: int = 2, seed: int =
                 lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, pieces)]).astype(np.int32),
                                                  np.concatenate(pieces).astype(np.int32))
                 yield pa.record_batch([keys.take(pa.array([a + r for r in row])), pa.array(rank, pa.int32()), lists,
-                                       pa.array(score, pa.float64()), pa.array(chance, pa.float64())], schema.names)
+                                       pa.array(score, pa.float64()), pa.array(chance, pa.float64()),
+                                       *([_digests(lists, raw)] if digest_col else [])], schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 

@@ -1,5 +1,6 @@
 """Mixing, segmentation and preference formatting on small invented rows."""
 
+import hashlib
 import math
 import os
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from quarry.llm import chat, mixing, segment
+from quarry.llm import chat, jobs, mixing, segment
 
 
 def water_fill(budget, room, weight):
@@ -96,6 +97,14 @@ def test_samples_are_distinct_and_decode(spark, model):
         {(r.doc_id, r["rank"]): r.pieces for f in rows.values() for r in f}
 
 
+def test_sampled_documents_decode_to_their_text(spark, tmp_path):
+    df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    df.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.sampled_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == set(range(len(TEXTS))) and max(r["rank"] for r in rows) == 2
+    assert all(r.decoded_sha256 == hashlib.sha256((TEXTS[r.doc_id] or "").encode()).hexdigest() for r in rows)
+
+
 def test_inclusion_chances(model):
     """Over many keys, samples appear as often as exact sampling without replacement says."""
     vocab, n = segment.vocabulary(model), 6000
