@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,15 +28,42 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder that jobs write intermediate and output tables below.
 
     ``spark.checkpoint.dir`` names it.  Where that is unset, a folder inside
-    the session's warehouse is used, which executors can reach as well.
+    the session's warehouse is used.  On a cluster that must not be a folder of
+    one machine, since every executor would write to a disk of its own.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    return (path or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/quarry-work").rstrip("/")
+    if path:
+        return path.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if on_one_machine(_fs(spark, warehouse)[0].getScheme(), spark.sparkContext.master):
+        raise ValueError(f"{warehouse} is a local folder; name one that all executors share in {CHECKPOINT_CONF}")
+    return f"{warehouse}/quarry-work"
+
+
+def on_one_machine(scheme: str, master: str) -> bool:
+    """Whether files of this scheme stay on the machine that writes them while others take part in the run."""
+    return scheme == "file" and not (master == "local" or master.startswith("local["))
+
+
+# Folders made for the jobs that run now, and all that this process was given.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+_own: set[str] = set()
 
 
 def new_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never-used folder below the work folder for one run."""
-    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    _own.add(path)
+    return path
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_dir` named in this run; any other is refused."""
+    if path not in _own:
+        raise ValueError(f"{path} was not made by this run")
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+    _own.discard(path)
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
@@ -45,10 +75,33 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_dir(spark, label)
+    if _made.get() is not None:
+        _made.get().append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def leaves_result_only(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what ``job`` returns, then delete every table that :func:`saved` wrote for it on the way.
+
+    For jobs whose result has no order, as a stored table has none.
+    """
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        outer = _made.set([])
+        try:
+            result = job(spark, *args, **kwargs)
+        finally:
+            steps = _made.get()
+            _made.reset(outer)
+        result = saved(result, job.__name__)
+        for path in steps:
+            remove(spark, path)
+        return result
+
+    return run
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
