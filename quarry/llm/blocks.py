@@ -12,7 +12,7 @@ past it.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import chain, groupby
+from itertools import chain, count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +126,12 @@ def _runner(handler: Handler, schema: pa.Schema):
     return run
 
 
+def unused_names(df: DataFrame, *stems: str) -> list[str]:
+    """Column names made from ``stems`` that ``df`` does not have, whatever the case."""
+    taken = {c.lower() for c in df.columns}
+    return [next(name for k in count() if (name := f"_{stem}{k or ''}").lower() not in taken) for stem in stems]
+
+
 def vectors(column: pa.Array) -> np.ndarray:
     """A list column whose rows all have one length, as a matrix."""
     flat = column.flatten().to_numpy(zero_copy_only=False)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quarry.llm import embedding_dedup, licenses, mixing, neighbours, quality, secrets, segment, simhash, urls
+from quarry.llm import (disclosure, embedding_dedup, licenses, mixing, neighbours, quality, ranked_search, secrets, segment,
+                        simhash, urls, vector_codes)
 from quarry.session import read_table
 
 # The corpus tree is domain, language, source; weights hold among siblings.
@@ -102,3 +104,29 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return urls.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data per document, counted by kind, with its places."""
+    found = disclosure.find_personal_data(read_table(spark, folder, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])),
+                                        ",")
+    known = F.filter("spans", lambda s: s["kind"] != "term")
+    return found.select("doc_id", *map(count, disclosure.KINDS[:-1]), F.sha2(listed(known), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"), count("term"))
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-byte codes for all vectors, with their errors and a digest of the codebooks."""
+    codes, books = vector_codes.encode_vectors(read_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return (codes.join(totals, F.col("label").eqNullSafe(F.col("of")))
+            .select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                    F.lit(digest).alias("codebooks_sha256")))
+
+
+def benchmark_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, folder, "benchmark"), read_table(spark, folder, "documents"))
