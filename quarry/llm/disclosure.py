@@ -181,7 +181,7 @@ def _occurrences(bits: np.ndarray):
             rows, known = [], {}
             for key, text in zip(*(c.to_pylist() for c in batch.columns)):
                 words = set(WORD.findall(text))
-                for word in words - known.keys():
+                for word in words.difference(known):
                     forms = _forms(word)
                     known[word] = forms if any(map(listed, forms)) else None
                 if any(known[w] for w in words):
