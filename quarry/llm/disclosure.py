@@ -223,7 +223,7 @@ def revealing_words(texts: DataFrame, keys: DataFrame, met: DataFrame, threshold
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
-                       places: int = 3) -> DataFrame:
+                       places: int = 5) -> DataFrame:
     """``id_col, key, spans`` for every row: the personal data of its text.
 
     ``spans`` has kind, start and end in code points, and ``shown``, what may
@@ -260,7 +260,7 @@ def masked(text: str, spans: Iterable[dict]) -> str:
     return "".join(out) + text[at:]
 
 
-def sanitise(docs: DataFrame, text_col: str = "text", threshold: float = 0.8, places: int = 3) -> DataFrame:
+def sanitise(docs: DataFrame, text_col: str = "text", threshold: float = 0.8, places: int = 5) -> DataFrame:
     """``docs`` without the personal data in ``text_col``: identifiers masked, revealing words generalised or removed.
 
     Texts without finds stay as they are, null included.
