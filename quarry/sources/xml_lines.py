@@ -14,8 +14,10 @@ No file is gathered in one place, and its text is normally read once:
    joined to it and parsed again; chunks wholly inside a comment, CDATA section
    or processing instruction hold nothing and are left out of that.
 
-Limit: a document type declaration must end in a file's first chunk, and
-entities that it declares are known only there.
+4. What stands before a file's first element is read as one chunk, however long
+   it is.  If it holds a document type declaration, the file's other chunks are
+   parsed again with that text in front, since any of them may use its entities
+   and default attributes.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from quarry.session import saved
 
 ROW = "row"
 CHUNK_LINES = 8192
+DECLARED = 0  # line number given to the declarations that are put in front of a later chunk
 
 # Where a chunk can start: text, comment, CDATA section, processing instruction, tag, and "- and '-quoted value.
 STATES = "TCDPGQA"
@@ -48,7 +51,8 @@ TAG_PART = re.compile("[\"'>]")
 ILLEGAL = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 REPORT = (StructType().add("moves", "string").add("dashes", "boolean").add("ends", ArrayType(StringType()))
-          .add("opens", ArrayType(StringType())).add("elements", "long").add("text", "boolean").add("bad", "boolean"))
+          .add("opens", ArrayType(StringType())).add("elements", "long").add("text", "boolean").add("bad", "boolean")
+          .add("no_element", "boolean").add("declares", "string"))
 PARSED = (StructType().add("path", "string").add("chunk", "long").add("line_no", "long").add("k", "integer")
           .add("attr_names", ArrayType(StringType())).add("attr_values", ArrayType(StringType()))
           .add("report", REPORT))
@@ -115,8 +119,11 @@ def _moves(text: str, starts: list[int], stops: list[int], end: str) -> str:
     return out
 
 
-def _parse(text: str, numbers: list[int], first: bool) -> tuple[list[tuple], dict]:
-    """Row elements (line_no, names, values) of a chunk that starts outside markup, and its report."""
+def _parse(text: str, numbers: list[int], first: bool, declared: str = "") -> tuple[list[tuple], dict]:
+    """Row elements (line_no, names, values) of a chunk that starts outside markup, and its report.
+
+    ``declared`` is one line with the declarations of the file's first chunk.
+    """
     starts, stops, ends, opens, body, stop, end = [], [], [], [], None, len(text), "T"
     for m in MARKUP.finditer(text):
         starts.append(m.start())
@@ -135,9 +142,13 @@ def _parse(text: str, numbers: list[int], first: bool) -> tuple[list[tuple], dic
                 ends.append(closing)
         elif opening and text[m.end() - 2] != "/":
             opens.append(opening)
+    no_element = first and body is None
     body = (stop if body is None else body) if first else 0
+    if first and any(text.startswith("<!DOCTYPE", at) for at in starts if at < body):
+        declared = text[:body].replace("\n", " ")
     report = {"moves": _moves(text, starts, stops, end), "dashes": "--" in text, "ends": ends, "opens": opens,
-              "elements": 0, "text": False, "bad": bool(ILLEGAL.search(text))}
+              "elements": 0, "text": False, "bad": bool(ILLEGAL.search(text)), "no_element": no_element,
+              "declares": declared or None}
     rows: list[tuple] = []
     outer = len(ends) + 1  # tags put in front so that the chunk's end tags have partners
     depth, seen = 0, 0
@@ -168,7 +179,7 @@ def _parse(text: str, numbers: list[int], first: bool) -> tuple[list[tuple], dic
     parser.StartElementHandler, parser.EndElementHandler = start, stop_element
     parser.CharacterDataHandler, parser.StartCdataSectionHandler = characters, section
     try:
-        parser.Parse("".join([text[:body], "<_>", *(f"<{n}>" for n in reversed(ends)), text[body:stop],
+        parser.Parse("".join([text[:body] if first else declared, "<_>", *(f"<{n}>" for n in reversed(ends)), text[body:stop],
                               *(f"</{n}>" for n in reversed(opens)), "</_>"]), True)
     except expat.ExpatError:
         report["bad"] = True
@@ -179,14 +190,16 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = to_arrow_schema(PARSED)
     lines = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
     for (path, chunk), group in groupby(lines, key=lambda r: r[:2]):
-        numbers, texts = [], []
+        numbers, texts, declared = [], [], ""
         for _, _, number, line in group:
-            if not numbers or numbers[-1] != number:
+            if number == DECLARED:
+                declared = line
+            elif not numbers or numbers[-1] != number:
                 numbers.append(number)
                 texts.append(line.removesuffix("\r").replace("\r", " "))
         if chunk == 0:
             texts[0] = texts[0].removeprefix("\ufeff")
-        rows, report = _parse("\n".join(texts), numbers, chunk == 0)
+        rows, report = _parse("\n".join(texts), numbers, chunk == 0, declared)
         found = [(path, chunk, n, k, names, values, None) for k, (n, names, values) in enumerate(rows)]
         found.append((path, chunk, None, None, None, None, report))
         yield pa.record_batch([pa.array(list(c), f.type) for c, f in zip(zip(*found), schema)], schema=schema)
@@ -234,16 +247,41 @@ def parse_lines(dump_lines: DataFrame, files: Iterable[str] | None = None,
         order = d.repartition("path", "chunk").sortWithinPartitions("path", "chunk", "line_no")
         return saved(order.mapInArrow(_parsed, PARSED), "xml")
 
+    def reports_of(p: DataFrame) -> DataFrame:
+        return p.where(F.col("report").isNotNull()).select("path", "chunk", "report.*")
+
     parsed = parse(lines)
-    reports = parsed.where(F.col("report").isNotNull()).select("path", "chunk", "report.*")
+    reports = reports_of(parsed)
+    head = 1
+    while True:  # chunks are added to the first one until it holds an element
+        later = reports.where("chunk > 0").select("path").distinct()
+        short = saved(reports.where("chunk = 0 and no_element and not bad").select("path").join(later, "path"), "heads")
+        if short.isEmpty():
+            break
+        head *= 4
+        in_head = F.col("short") & (F.col("chunk") < head)
+        marked = short.withColumn("short", F.lit(True))
+        lines = (lines.join(marked, "path", "left")
+                 .withColumn("chunk", F.when(in_head, 0).otherwise(F.col("chunk"))).drop("short"))
+        parsed = (parsed.join(marked, "path", "left").where(~F.coalesce(in_head, F.lit(False))).drop("short")
+                  .unionByName(parse(lines.where("chunk = 0").join(short, "path"))))
+        reports = reports_of(parsed)
     joined = saved(reports.groupBy("path").applyInPandas(
         _joined, "path string, chunk long, owner long, hidden boolean, bad boolean"), "joined-chunks")
     bad_files = joined.where("bad").select("path")
-    if not joined.isEmpty():
-        again = (lines.join(joined.where("not hidden"), ["path", "chunk"])
+    declared = saved(reports.where("chunk = 0 and declares is not null")
+                     .select("path", F.lit(DECLARED).cast("long").alias("line_no"), F.col("declares").alias("line")),
+                     "declarations")
+    if not (joined.isEmpty() and declared.isEmpty()):
+        alone = (reports.where("chunk > 0").join(declared, "path", "left_semi").join(joined, ["path", "chunk"], "left_anti")
+                 .select("path", "chunk", F.col("chunk").alias("owner"), F.lit(False).alias("hidden")))
+        again = saved(joined.drop("bad").unionByName(alone), "chunks-again")
+        owners = again.where("owner > 0 and not hidden").select("path", F.col("owner").alias("chunk")).distinct()
+        texts = (lines.join(again.where("not hidden"), ["path", "chunk"])
                  .select("path", F.col("owner").alias("chunk"), "line_no", "line"))
-        parsed = parsed.join(joined, ["path", "chunk"], "left_anti").unionByName(parse(again))
-        reports = parsed.where(F.col("report").isNotNull()).select("path", "chunk", "report.*")
+        parsed = parsed.join(again, ["path", "chunk"], "left_anti").unionByName(
+            parse(texts.unionByName(owners.join(declared, "path"))))
+        reports = reports_of(parsed)
     nested = reports.groupBy("path").applyInPandas(_badly_nested, "path string")
     elements = parsed.where(F.col("report").isNull()).select("path", "line_no", "k", "attr_names", "attr_values")
     return ParsedXml(elements, saved(nested.union(bad_files).distinct(), "malformed"),

@@ -147,7 +147,11 @@ DOCUMENTS = [
     "<a b=\"1\"c=\"2\"/>", "", "  \n ", "<!-- only -->", "<a><b>\n</b>\n<!-- <row Z=\"1\"/>\n -->\n</a>\n<!-- end -->",
     "<a><row A=\"x > y\n z\" B='\"'/>\n</a>", "<a>\n<row A=\"1\"\n B=\"2\"\n/>\n</a>", "<a>\n<!--\n--\n-->\n</a>",
     "<a>\n<!--\nx\n", "<a>\n<row A=\"1\n", "<a>\n<![CDATA[\n]]\n>\n]]>\n</a>", "<a>\n</a>\n<b>\n</b>", "<a>\n</a>\nx",
-    "<!DOCTYPE a>\n<a/>", "<a>&unknown;</a>", "<a>\n<b>\n<row Q=\"1\"/>\n</c>\n</a>", "<a>\n<?p\nx\n?>\n</a>",
+    "<!DOCTYPE a>\n<a/>", "<!DOCTYPE a [\n<!ENTITY e \"x\ny\">\n<!ATTLIST row D CDATA \"d\">\n]>\n<a>\n<row A=\"&e;\"/>\n<b>&e;</b>\n</a>",
+    "<?xml version=\"1.0\"?>\n<!-- first\n -->\n<!DOCTYPE a [<!ENTITY e \"1\">]>\n<a>\n<!-- a\n -->\n<row A=\"&e;\"/>\n<row B=\"&f;\"/></a>",
+    "<!DOCTYPE a SYSTEM \"a.dtd\">\n<a>\n<row A=\"1\"/>\n</a>", "<!DOCTYPE a [\n<!ENTITY e \"1\">\n", "<!DOCTYPE a>\n<!DOCTYPE a>\n<a/>",
+    "<!DOCTYPE a [<!ENTITY e '<row E=\"2\"/>'>]>\n<a>\n&e;\n</a>",
+    "<a>&unknown;</a>", "<a>\n<b>\n<row Q=\"1\"/>\n</c>\n</a>", "<a>\n<?p\nx\n?>\n</a>",
 ]
 
 
@@ -176,3 +180,12 @@ def test_values_with_a_final_line_break_do_not_parse(spark):
     got = {r.id: r for r in typed_load.typed_load(df, "post_history").collect()}
     assert (got[1].creation_date, got[1].revision_guid, got[2].creation_date, got[2].post_id) == (None,) * 4
     assert {(r.id, r.column) for r in typed_load.domain_violations(df).collect()} == {(1, "RevisionGUID")}
+
+
+def test_declared_entities_hold_in_the_whole_of_a_long_file(spark):
+    rows_of = lambda a, z: "\n".join(f'<row Id="{i}" Title="t"/>' for i in range(a, z))
+    text = f'<!DOCTYPE posts [<!ENTITY who "someone">]>\n<posts>\n{rows_of(0, 9000)}\n<row Id="9000" Body="by &who;"/>\n</posts>'
+    df = lines_of(spark, {"a/Posts.xml": text})
+    got = {r.id: r.body for r in typed_load.typed_load(df, "posts").collect()}
+    assert len(got) == 9001 and got[9000] == "by someone"
+    assert {r.attribute for r in typed_load.attribute_discovery(df).collect()} == {"Id", "Title", "Body"}
