@@ -13,7 +13,7 @@ license version 2 0" is reported once and not as "apache license" too.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -304,22 +304,43 @@ def detections(joined: bytes, rules: tuple[Rule, ...] = RULES) -> list[tuple[Rul
     found = [(r, *m.span()) for r, pattern in patterns
              if not present.isdisjoint(r.keywords) and (granted or r.priority in (CLAUSE_PRIORITY, BARE_PRIORITY))
              for m in pattern.finditer(joined)]
-    found.sort(key=lambda f: (-f[0].priority, f[1] - f[2], f[1], f[0].label))
-    kept: list[tuple[Rule, int, int]] = []
+    return outermost(found)
+
+
+def outermost(found: list[tuple[Rule, int, int]]) -> list[tuple[Rule, int, int]]:
+    """Finds that lie in no other of the same or a higher priority, by start; of equal ones the first label.
+
+    From left to right, a find lies in an earlier one if that reaches as far, so
+    one furthest end per priority is all that has to be remembered.
+    """
+    found.sort(key=lambda f: (f[1], -f[2], -f[0].priority, f[0].label))
+    reached: dict[int, int] = {}
+    kept = []
     for rule, start, end in found:
-        if not any(a <= start and end <= z for _, a, z in kept):
+        if all(far < end for priority, far in reached.items() if priority >= rule.priority):
             kept.append((rule, start, end))
+        reached[rule.priority] = max(end, reached.get(rule.priority, 0))
     return sorted(kept, key=lambda f: f[1:])
 
 
+def word_numbers(joined: bytes, places: Iterable[int]) -> list[int]:
+    """How many words start before each of ``places``, which ascend."""
+    out, at, words = [], 0, 0
+    for place in places:
+        words += joined.count(b" ", at, place)
+        at = place
+        out.append(words)
+    return out
+
+
 def phrase_starts(joined: bytes, phrases: Sequence[str]) -> dict[str, list[int]]:
     """The word positions at which each phrase stands."""
     out = {}
     for phrase in phrases:
-        wanted, at, starts = f" {phrase} ".encode(), -1, []
+        wanted, at, places = f" {phrase} ".encode(), -1, []
         while (at := joined.find(wanted, at + 1)) >= 0:
-            starts.append(joined.count(b" ", 0, at))
-        out[phrase] = starts
+            places.append(at)
+        out[phrase] = word_numbers(joined, places)
     return out
 
 
@@ -346,9 +367,9 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         places = phrase_starts(joined, list(phrases))
         starts = [s for p in places.values() for s in p]
         labels = sorted({phrases[p] for p, s in places.items() if s})
-        finds = [{"label": r.label, "first_word": joined.count(b" ", 0, a) - 1,
-                  "n_words": joined.count(b" ", a, z) + 1, "priority": r.priority}
-                 for r, a, z in detections(joined, rules)]
+        detected = detections(joined, rules)
+        finds = [{"label": r.label, "first_word": n - 1, "n_words": joined.count(b" ", a, z) + 1, "priority": r.priority}
+                 for (r, a, z), n in zip(detected, word_numbers(joined, [a for _, a, _ in detected]))]
         doubt = (1 - PHRASE_CONFIDENCE) ** len(labels)
         for priority in {(f["label"], f["priority"]) for f in finds}:
             doubt *= 1 - CONFIDENCE[priority[1]]

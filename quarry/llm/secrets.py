@@ -164,10 +164,14 @@ def spans_of(text: str | None, limits: dict[int, int]) -> list[tuple[str, int, i
     for m in UNBROKEN.finditer(text):
         for kind, pattern in (("access", ACCESS), ("hex", HEX)):
             found += [(kind, x.start(), x.end()) for x in pattern.finditer(text, m.start(), m.end())]
+    known = sorted(s[1:] for s in found)
+    k = reached = 0
     for m in TESTED.finditer(text):
+        while k < len(known) and known[k][0] <= m.start():
+            reached = max(reached, known[k][1])
+            k += 1
         limit = limits.get(length_class(m.group()))
-        if limit is not None and _step(evidence(m.group())) >= limit and not any(
-                a <= m.start() and m.end() <= z for _, a, z in found):
+        if limit is not None and reached < m.end() and _step(evidence(m.group())) >= limit:
             found.append(("random", m.start(), m.end()))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 import string
+import time
 
 import numpy as np
 
@@ -164,3 +165,37 @@ def test_quality_on_held_out_texts(spark):
     assert kept == {i for i, s in scores.items() if s >= 0.3}
     empty = quality.train(docs.limit(0), marks)
     assert {r.score for r in quality.score_texts(docs, empty).collect()} == {0.5}
+
+
+def test_outermost_finds_equal_all_comparisons():
+    rnd = random.Random(7)
+    for _ in range(300):
+        found = []
+        for _ in range(rnd.randint(0, 12)):
+            start = rnd.randint(0, 12)
+            found.append((licenses.Rule(rnd.choice("abc"), (), rnd.choice((20, 60, 100)), ""), start, start + rnd.randint(1, 6)))
+        ranked = sorted(found, key=lambda f: (-f[0].priority, f[1] - f[2], f[1], f[0].label))
+        kept = []
+        for rule, start, end in ranked:
+            if not any(a <= start and end <= z for _, a, z in kept):
+                kept.append((rule, start, end))
+        assert licenses.outermost(found) == sorted(kept, key=lambda f: f[1:])
+
+
+def seconds(work, *args):
+    best = float("inf")
+    for _ in range(3):
+        began = time.process_time()
+        work(*args)
+        best = min(best, time.process_time() - began)
+    return best
+
+
+def test_long_texts_take_time_in_proportion():
+    rnd = random.Random(9)
+    licence = b" licensed under the apache license version 2 0 mit license" * 2000 + b" "
+    scan = lambda t: (licenses.detections(t), licenses.phrase_starts(t, list(licenses.PHRASES)))
+    assert seconds(scan, licence * 4) < 8 * seconds(scan, licence)
+    keys = " ".join("".join(rnd.choice(string.ascii_letters + string.digits) for _ in range(40)) for _ in range(1000))
+    limits = {secrets.length_class("x" * 40): 1}
+    assert seconds(secrets.spans_of, " ".join([keys] * 4), limits) < 8 * seconds(secrets.spans_of, keys, limits)
