@@ -154,13 +154,16 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     over links, and ``kept`` marks the row that has that id.  Vectors that are
     null, zero, or hold null or non-finite components, and rows without a
     label or id, are linked with nothing.  Equal vectors of one label are
-    compared once and counted with their number of copies.
+    compared once and counted with their number of copies.  Rows with one id are
+    vectors of their own: each has its own links, and others count each of them.
     """
     every = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"),
                         F.col(label_col).alias("label"))
     good = every.where(usable(F.col("vector")) & F.col("label").isNotNull() & F.col("id").isNotNull())
+    # Links hold the number of a vector, as ids can be repeated.
     reps = saved(good.groupBy("label", "vector")
-                 .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
+                 .agg(F.min("id").alias("lowest"), F.count(F.lit(1)).alias("copies"))
+                 .withColumn("id", F.monotonically_increasing_id()), "vectors")
     at = F.posexplode("codes").alias("at", "code")
     placed = (saved(_hashed(reps, tables, probes, seed), "hashed-vectors").select("*", at)
               .withColumn("table", (F.col("at") / probes).cast("int"))
@@ -170,11 +173,13 @@ def near_duplicate_vectors(rows: DataFrame, id_col: str = "vec_id", vector_col:
     schema = StructType([StructField(n, LongType()) for n in ("u", "v", "links")])
     found = saved(compare_cells(placed, "id", _verify(cosine, tables, probes), schema, slice_rows=16384), "links")
     counts = found.groupBy("u").agg(F.sum("links").alias("links"))
-    groups = connected_components(found.where("u != v"))
-    labelled = (reps.join(counts, reps["id"] == counts["u"], "left").drop("u")
-                .join(groups, reps["id"] == groups["node"], "left")
+    groups = saved(connected_components(found.where("u != v")).withColumnRenamed("node", "id")
+                   .join(reps.select("id", "lowest"), "id"), "groups")
+    names = groups.groupBy("component").agg(F.min("lowest").alias("component_id"))
+    groups = groups.join(names, "component").select("id", "component_id")
+    labelled = (reps.join(counts, reps["id"] == counts["u"], "left").drop("u").join(groups, "id", "left")
                 .select("label", "vector", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                        F.coalesce("component", "id").alias("component_id")))
+                        F.coalesce("component_id", "lowest").alias("component_id")))
     linked = good.join(labelled, ["label", "vector"]).select("id", "n_links", "component_id")
     alone = (every.where(~usable(F.col("vector")) | F.col("label").isNull() | F.col("id").isNull())
              .select("id", F.lit(0).cast("long"), "id"))
