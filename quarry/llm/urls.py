@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import lru_cache
 from typing import NamedTuple
@@ -30,14 +31,12 @@ STRICT_TERMS = tuple(dict.fromkeys("""
     escorts callgirl callgirls striptease stripper strippers stripclub shemale shemales nudes nsfw x-rated onlyfans-leaks
     hookups sugardaddy swingers masturbation orgasm orgasms orgy dildo dildos bestiality incest upornia redtube youporn
     xvideos xhamster xnxx brazzers
-    viagra cialis levitra sildenafil tadalafil kamagra xanax valium tramadol oxycontin phentermine ambien modafinil
-    cheap-meds online-pharmacy no-prescription without-prescription penis-enlargement male-enhancement
-    online-casino online-casinos casino-online casino-bonus online-slots slots-online slot-machines free-spins roulette
-    blackjack baccarat sportsbook sportsbooks sports-betting bet365 1xbet online-betting online-gambling pokies
+    kamagra cheap-meds online-pharmacy no-prescription without-prescription penis-enlargement male-enhancement
+    online-casino online-casinos casino-online casino-bonus online-slots slots-online slot-machines free-spins sportsbook sportsbooks sports-betting bet365 1xbet online-betting online-gambling pokies
     videopoker bookmaker bookmakers
     payday payday-loan payday-loans paydayloans cash-advance bad-credit-loans get-rich-quick make-money-fast
     warez keygens serialz crackz nulled cracked-software torrentz piratebay rapidshare-download
-    spam malware spyware-download scareware clickbait linkfarm doorway-page buy-backlinks buy-followers
+    spyware-download scareware clickbait linkfarm doorway-page buy-backlinks buy-followers
     replica-watches fake-watches replica-handbags fake-passport fake-id
     pornofilm pornofilme pornovideos sexfilme sexvideos sexkontakte sextreffen sexanzeigen hobbyhuren huren nutten
     bordell bordelle fickfilme ficken fickkontakte muschi titten erotikchat erotikshop telefonsex seitensprung
@@ -52,6 +51,12 @@ STRICT_TERMS = tuple(dict.fromkeys("""
     casino-en-linea casinos-en-linea apuestas-deportivas casa-de-apuestas casas-de-apuestas giros-gratis
     sin-receta farmacia-en-linea creditos-rapidos prestamos-rapidos
 """.split()))
+# Subjects that good pages write about as well.  In a host they are strict: a site's name says what it is for.
+TOPIC_TERMS = tuple("""
+    viagra cialis levitra sildenafil tadalafil xanax valium tramadol oxycontin phentermine ambien modafinil
+    spam malware roulette blackjack baccarat
+""".split())
+TOPIC_WEIGHT = 1.5
 # In all these languages an X beside a word for films or for adults is the rating of pornography.
 STRICT_TERMS += tuple(f"{word}{mark}x" for mark in "-_" for word in (
     "films", "peliculas", "adult", "adults", "adulte", "adultes", "adulto", "adultos", "erwachsene"))
@@ -123,29 +128,39 @@ def distinct_terms(url: str, terms: tuple[str, ...]) -> set[str]:
     return hits
 
 
+def host_of(url: str) -> str:
+    """The part that :func:`split_url` takes as the host, letters as they are."""
+    return re.split("[/?#]", url.partition("://")[2], maxsplit=1)[0]
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), id_col: str = "page_id", url_col: str = "url",
                strict: Sequence[str] = STRICT_TERMS, soft: dict[str, float] = SOFT_TERMS,
+               topics: Sequence[str] = TOPIC_TERMS,
                soft_limit: float = SOFT_LIMIT, soft_several: int = SOFT_SEVERAL) -> DataFrame:
     """``id_col, host, path, rule, verdict, strict_hits, soft_weight`` for every row.
 
     The longest fitting rule decides.  Where none fits, a URL is blocked if it
     holds a strict term, if its distinct soft terms weigh ``soft_limit`` or
     more, or if there are ``soft_several`` of them; a single soft term never
-    suffices, and a term and its plural in -s are one.  A null or empty URL has
+    suffices, and a term and its plural in -s are one.  ``topics`` are strict
+    terms in the host and soft ones elsewhere.  A null or empty URL has
     no terms and is allowed.  Vocabulary and rules are settings, not data, and
     stay small.
     """
+    soft = soft | dict.fromkeys(topics, TOPIC_WEIGHT)
     if soft and (max(soft.values()) >= soft_limit or soft_several < 2):
         raise ValueError("a single soft term would reach the limit")
-    terms, strict = (*strict, *soft), frozenset(strict)
+    terms, strict, topics = (*strict, *soft), frozenset(strict), tuple(topics)
     schema = StructType([pages.schema[id_col], pages.schema[url_col], StructField("strict_hits", IntegerType()),
                          StructField("soft_hits", IntegerType()), StructField("soft_weight", DoubleType())])
 
     def run(batches):
         for batch in batches:
             hits = [distinct_terms(u, terms) if u else () for u in batch.column(1).to_pylist()]
+            named = [distinct_terms(host_of(u), topics) if u and topics else () for u in batch.column(1).to_pylist()]
             weights = [{t.removesuffix("s"): soft[t] for t in sorted(h) if t in soft} for h in hits]
-            yield pa.record_batch([*batch.columns, pa.array([sum(t in strict for t in h) for h in hits], pa.int32()),
+            yield pa.record_batch([*batch.columns, pa.array([sum(t in strict for t in h) + len(n) for h, n in zip(hits, named)],
+                                                                pa.int32()),
                                    pa.array(map(len, weights), pa.int32()),
                                    pa.array([float(sum(w.values())) for w in weights], pa.float64())],
                                   schema.names)
