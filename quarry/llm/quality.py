@@ -16,9 +16,11 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from quarry.session import saved
+
 DICTIONARY_BYTES = 64 << 10
 LEVEL = 3
 PIECE_BYTES = 8192
@@ -77,13 +79,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "quality", per_class: int = 3000,
-          excerpt: int = PIECE_BYTES) -> CompressionModel:
+          most: int = 64 << 20) -> CompressionModel:
     """Fit on a bounded sample of labelled rows.
 
-    At most ``per_class`` texts of either label (1 good, 0 bad) are taken, in
-    the order of a hash of their id, and at most ``excerpt`` characters of each
-    from a place that the hash chooses; so the driver holds a few dozen MB
-    however large the table is.  Half of them build the dictionaries, the other
+    At most ``per_class`` labels of either kind (1 good, 0 bad) are taken, in
+    the order of a hash of their id, and of these as many whole texts as ``most``
+    characters hold, so the driver's share does not grow with the table.  A text
+    that alone takes more than a 64th of that is not learnt from.  Half of them build the dictionaries, the other
     half the calibration.  ``usable`` limits the label rows to learn from.
     Without texts of both labels every score is the share of good labels, or
     one half.
@@ -92,13 +94,13 @@ def train(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_c
     known = known.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
     turn = F.xxhash64("_id")
     picked = [known.where(F.col("_label") == v).orderBy(turn, "_id").limit(per_class) for v in (0, 1)]
-    start = F.pmod(turn, F.greatest(F.length("_text") - excerpt + 1, F.lit(1)))
-    rows = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-            .join(F.broadcast(picked[0].union(picked[1])), "_id")
-            .select("_id", "_label", F.substr("_text", (start + 1).cast("int"), F.lit(excerpt)).cast("binary"),
-                    (F.pmod(turn, F.lit(2)) == 0))
-            .where(F.col("_text").isNotNull()).collect())
-    rows = sorted(set(map(tuple, rows)))
+    texts = saved(docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+                  .where(F.length("_text") <= most // 64)
+                  .join(F.broadcast(picked[0].union(picked[1])), "_id").distinct(), "labelled-texts")
+    before = F.sum(F.length("_text")).over(Window.orderBy(turn, "_id", "_label", "_text"))
+    rows = (texts.withColumn("_sum", before).where(F.col("_sum") <= most)
+            .select("_id", "_label", F.col("_text").cast("binary"), F.pmod(turn, F.lit(2)) == 0).collect())
+    rows = sorted(map(tuple, rows))
     texts = lambda label, half: [bytes(r[2]) for r in rows if r[1] == label and r[3] == half]
     good, bad = (build_dictionary(texts(v, True)) for v in (1, 0))
     share = np.mean([r[1] for r in rows]) if rows else 0.5
