@@ -16,6 +16,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from quarry.llm.blocks import unused_names
 from quarry.session import saved
 
 SLICE_BITS = 14  # a leaf's random order is cut into this many slices (as a power of two)
@@ -64,8 +65,19 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[tupl
     return tree
 
 
-def _turn(seed: int) -> Column:
-    return F.xxhash64("id", F.lit(seed), "epochs")
+def _draw(id_col: str, text_col: str | None) -> Column:
+    """What a document's place in the random order hangs on: its id, or its text where it has none."""
+    own = F.xxhash64(F.col(id_col).cast("string"))
+    return own if text_col is None else F.when(F.col(id_col).isNotNull(), own).otherwise(F.xxhash64(text_col))
+
+
+def _turn(draw: Column, seed: int, epochs: Column) -> Column:
+    return F.xxhash64(draw, F.lit(seed), epochs)
+
+
+def _times(turn: Column, epochs: Column, last: Column) -> Column:
+    """How often a document is used: in each whole epoch, and in the next one up to where that ends."""
+    return epochs + F.coalesce((turn <= last).cast("int"), F.lit(0))
 
 
 def _plan(rows: DataFrame, levels: Sequence[str], weights: Mapping[tuple, float], share: float,
@@ -84,7 +96,7 @@ def _plan(rows: DataFrame, levels: Sequence[str], weights: Mapping[tuple, float]
                     .select(*[F.col(p).alias(f"_{p}") for p in levels], "epochs", "rest"), "budgets")
     leaf = [f"_{p}" for p in levels]
     same = reduce(and_, [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in levels])
-    turned = (rows.join(budgets.where("rest >= 0.5"), same).withColumn("turn", _turn(seed))
+    turned = (rows.join(budgets.where("rest >= 0.5"), same).withColumn("turn", _turn(F.col("draw"), seed, F.col("epochs")))
               .select(*leaf, "rest", "tokens", "turn", F.shiftright("turn", 64 - SLICE_BITS).alias("slice")))
     earlier = lambda *by: (Window.partitionBy(*by).rowsBetween(Window.unboundedPreceding, -1))
     slices = (turned.groupBy(*leaf, "rest", "slice").agg(F.sum("tokens").alias("sum"))
@@ -102,6 +114,13 @@ def _plan(rows: DataFrame, levels: Sequence[str], weights: Mapping[tuple, float]
     return budgets.join(cut, at_edge, "left").select(*leaf, "epochs", "last")
 
 
+def _counted(docs: DataFrame, levels: Mapping[str, Column], id_col: str, tokens: Column | None) -> DataFrame:
+    text_col = "text" if "text" in docs.columns else None
+    return saved(docs.select(F.col(id_col).alias("id"), *[c.alias(n) for n, c in levels.items()],
+                             (word_count(F.col("text")) if tokens is None else tokens).alias("tokens"),
+                             _draw(id_col, text_col).alias("draw")), "token-counts")
+
+
 def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float], share: float = 1.0,
         max_epochs: int = 1, seed: int = 0, id_col: str = "doc_id", tokens: Column | None = None) -> DataFrame:
     """``id_col, <levels>, tokens, epoch``: one row for each time a document is used.
@@ -112,16 +131,30 @@ def mix(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, f
     ``text``), and a document is used at most ``max_epochs`` times.  A leaf
     takes whole documents until its budget is met, so it may exceed it by less
     than one document.  Nulls form a group of their own.  Rows with equal ids
-    are taken together.  Documents without tokens cost nothing and are used in
-    the whole epochs of their leaf, and in the last one up to where it ends.
+    are taken together, and so are rows without an id that have equal texts.
+    Documents without tokens cost nothing and are used in the whole epochs of
+    their leaf, and in the last one up to where it ends.
     """
     names = list(levels)
-    tokens = word_count(F.col("text")) if tokens is None else tokens
-    rows = saved(docs.select(F.col(id_col).alias("id"), *[c.alias(n) for n, c in levels.items()],
-                             tokens.alias("tokens")), "token-counts")
+    rows = _counted(docs, levels, id_col, tokens)
     plan = saved(_plan(rows, names, weights, share, max_epochs, seed), "plan")
     same = reduce(and_, [F.col(p).eqNullSafe(F.col(f"_{p}")) for p in names])
-    times = F.col("epochs") + F.coalesce((_turn(seed) <= F.col("last")).cast("int"), F.lit(0))
+    times = _times(_turn(F.col("draw"), seed, F.col("epochs")), F.col("epochs"), F.col("last"))
     return (rows.join(plan, same).where(times > 0)
             .select(F.col("id").alias(id_col), *names, "tokens",
                     F.explode(F.sequence(F.lit(1), times)).alias("epoch")))
+
+
+def keep_mixed(docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float], share: float = 1.0,
+               seed: int = 0, id_col: str = "doc_id", tokens: Column | None = None) -> DataFrame:
+    """The rows of ``docs`` that :func:`mix` uses in a single epoch, with all their columns.
+
+    Each row is judged where it stands, by the plan of its leaf, so texts are
+    not moved unless there are too many leaves for every task to hold.
+    """
+    plan = saved(_plan(_counted(docs, levels, id_col, tokens), list(levels), weights, share, 1, seed), "plan")
+    names = unused_names(docs, *levels, "epochs", "last")
+    *leaf, epochs, last = map(F.col, names)
+    same = reduce(and_, [c.eqNullSafe(p) for c, p in zip(levels.values(), leaf)])
+    turn = _turn(_draw(id_col, "text" if "text" in docs.columns else None), seed, epochs)
+    return docs.join(plan.toDF(*names), same).where(_times(turn, epochs, last) > 0).select(*docs.columns)

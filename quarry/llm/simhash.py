@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from quarry.llm.blocks import compare_cells, stars
+from quarry.llm.blocks import compare_cells, stars, unused_names
 from quarry.operators.components import connected_components
 from quarry.session import saved
 
@@ -143,10 +143,14 @@ def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     copies under one id a single one stays.
     """
     # Ids can be missing or repeated; the stored row numbers are neither.
-    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    groups = near_duplicates(rows.select("_row", text_col), "_row", text_col, shingle, radius)
+    row, = unused_names(docs, "row")
+    rows = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows")
+    groups = near_duplicates(rows.select(row, text_col), row, text_col, shingle, radius)
     order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"),
-                     F.xxhash64(text_col).alias("text"), F.col("_row").alias("row"))
-    kept = (rows.select("_row", order.alias("order")).join(groups, "_row")
-            .groupBy("component_id").agg(F.min("order").alias("first")).select(F.col("first.row").alias("_row")))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+                     F.xxhash64(text_col).alias("text"), F.col(row).alias("row"))
+    placed = saved(rows.select(F.col(row).alias("row"), order.alias("order"))
+                   .join(groups.select(F.col(row).alias("row"), "component_id"), "row"), "placed-rows")
+    first = placed.groupBy("component_id").agg(F.min("order").alias("first")).select("first.row")
+    # The other rows are few as a rule; their numbers then travel to the texts, not the texts to them.
+    others = saved(placed.join(first, "row", "left_anti").select(F.col("row").alias(row)), "other-rows")
+    return rows.join(others, row, "left_anti").select(*docs.columns)

@@ -140,3 +140,12 @@ def test_preference_pairs(spark):
         ("<|im_start|>user\nThanks<|im_end|>\n", False, None, None)]
     assert {r.conv_id for r in got} == {1, 4}
     assert chat.preference_turns(spark.createDataFrame([], kind), spark.createDataFrame([], kind)).count() == 0
+
+
+def test_missing_ids_are_drawn_one_by_one(spark):
+    rows = [(None if i % 2 else i, f"text {i}", "en", 0) for i in range(1000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, epochs int")
+    got = mixing.mix(df, {"lang": df.lang}, {}, share=0.3).collect()
+    assert 300 <= len(got) <= 301 and 100 < sum(r.doc_id is None for r in got) < 200
+    kept = mixing.keep_mixed(df, {"lang": df.lang}, {}, share=0.3)
+    assert kept.columns == df.columns and sorted(r.doc_id or -1 for r in kept.collect()) == sorted(r.doc_id or -1 for r in got)

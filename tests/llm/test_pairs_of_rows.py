@@ -173,3 +173,16 @@ def test_one_row_stays_where_ids_are_missing_or_repeated(spark):
     assert sorted(map(tuple, simhash.one_per_group(df).collect()), key=str) == sorted([
         (None, "only here"), (None, "twice without id"), (7, "delivered again"), (7, "another text"),
         (8, "with and without")], key=str)
+
+
+def test_repeated_ids_have_links_of_their_own(spark):
+    one, two = [1.0, 0.0, 0.0], [0.0, 1.0, 0.0]
+    rows = [(1, one), (1, two), (2, one), (3, [0.999, 0.01, 0.0]), (5, two), (0, [0.0, 0.0, 1.0])]
+    df = spark.createDataFrame([(i, v, 1, "", "") for i, v in rows], VECTORS)
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in embedding_dedup.near_duplicate_vectors(df).collect())
+    assert got == [(0, 0, 0), (1, 1, 1), (1, 2, 1), (2, 2, 1), (3, 2, 1), (5, 1, 1)]
+
+
+def test_clashing_column_stays(spark):
+    df = spark.createDataFrame([(1, "a b c", "x"), (2, "a b c", "y"), (3, "d", "z")], "doc_id long, text string, _row string")
+    assert sorted(map(tuple, simhash.one_per_group(df).collect())) == [(1, "a b c", "x"), (3, "d", "z")]

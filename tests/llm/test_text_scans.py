@@ -138,7 +138,8 @@ def test_url_vocabulary(spark):
            "sportwetten.org", "a.org/machines-a-sous", "apuestas-deportivas.org", "kredit-sofort-gratis.org",
            "rencontres-coquines.org"]
     good = ["a.org/adult-education", "a.org/loan/loans", "a.org/free-software", "a.org/poker", "a.org/time-slots?x=1",
-            "bibliothek.org/kostenlos", "a.org/credit/credits", "a.org/premios/premio", "sussex.org"]
+            "en.wikipedia.org/wiki/Malware", "en.wikipedia.org/wiki/Valium", "a.org/anti-spam-policy",
+            "a.org/how-to-remove-malware", "bibliothek.org/kostenlos", "a.org/credit/credits", "a.org/premios/premio", "sussex.org"]
     df = spark.createDataFrame([(i, f"http://{u}") for i, u in enumerate(bad + good)], "page_id long, url string")
     got = {r.page_id: r.verdict for r in urls.judge_urls(df).collect()}
     assert [u for i, u in enumerate(bad + good) if (got[i] == "block") != (u in bad)] == []
