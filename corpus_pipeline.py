@@ -7,7 +7,7 @@ return documents with the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm import jobs, mixing, quality, secrets, segment, simhash
 from quarry.session import read_table, saved
@@ -31,10 +31,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def meet_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose tokens meet the source weights, each at most once."""
-    # Unlike doc_id, this key is never null, and it is the same in every run.
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    chosen = mixing.mix(rows, jobs.mix_levels(), jobs.MIX_WEIGHTS, jobs.MIX_SHARE, id_col="_row").select("_row")
-    return rows.join(chosen, "_row", "left_semi").select(*docs.columns)
+    return mixing.keep_mixed(docs, jobs.mix_levels(), jobs.MIX_WEIGHTS, jobs.MIX_SHARE)
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
