@@ -220,7 +220,7 @@ def repaired_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     from quarry.plans.repair import write_tables
 
     tables = all_tables(spark, folder)
-    out = integrity.repair_table(name, tables[name], tables)
+    out = integrity.repair_table(name, tables)
     paths = write_tables({name: out}, new_dir(spark, f"repaired_{name}"))
     return spark.read.parquet(paths[name])
 

@@ -1,9 +1,11 @@
 """Referential integrity: dangling references, repair and key checks.
 
-A reference dangles when it is non-NULL and equals no id of its parent
-table.  Every check joins a child column to the *distinct* parent ids, so a
-parent id that occurs twice never multiplies child rows, and NULL references
-are never matched and never flagged.
+A reference dangles when it is non-NULL and equals no id of its parent table.
+All references and all ids meet in one grouping by (table, id).  Each table is
+read once for it, and only narrow rows move: a value that many rows share, such
+as the owner of a tenth of all posts, is counted before it leaves its task.
+What is left over, the dangling values, is stored.  Repair and listings then
+join the tables to those values alone.
 """
 
 from __future__ import annotations
@@ -11,58 +13,65 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from quarry.schema import PARENT_TABLES, REFERENCES, TABLE_ORDER, Reference
 from quarry.session import saved
 
 
-def parent_keys(parent: DataFrame, alias: str) -> DataFrame:
-    """Distinct non-NULL ids of a parent table, as one column named ``alias``."""
-    return parent.select(F.col("id").alias(alias)).where(F.col(alias).isNotNull()).distinct()
+def _meetings(tables: Mapping[str, DataFrame], rules: list[Reference], keys: Iterable[str]) -> DataFrame:
+    """``at, id, own, r0, r1, ...``: per table and id its rows there, and the references to it by rule.
 
-
-def dangling_values(child: DataFrame, column: str, parent: DataFrame, alias: str) -> DataFrame:
-    """Distinct non-NULL values of ``column`` that match no parent id.
-
-    Only the narrow column is shuffled; partial aggregation collapses a hot
-    value (one owner of many posts) before the exchange.
+    ``at`` numbers the tables of ``keys``, whose own ids take part.
     """
-    values = (child.select(F.col(column).alias(alias)).where(F.col(alias).isNotNull()).distinct())
-    keys = parent_keys(parent, "__parent_id")
-    return values.join(keys, F.col(alias) == F.col("__parent_id"), "left_anti")
-
-
-def flag_dangling(child: DataFrame, column: str, parent: DataFrame, flag: str) -> DataFrame:
-    """Add boolean ``flag``: true when ``column`` is non-NULL and matches no parent id.
-
-    The dangling values are stored first, so Spark knows their true size when
-    it plans the join: a small set is broadcast and the wide child table is not
-    shuffled, a large one is joined by shuffling.  NULL references, which may
-    be most rows, are then spread over all tasks by row id.  Each child row is
-    kept exactly once because the values are distinct.
+    place = {t: i for i, t in enumerate(keys)}
+    parts = []
+    for name, df in tables.items():
+        met = lambda at, id_, rule: F.struct(F.lit(place[at]).alias("at"), id_.cast("long").alias("id"),
+                                             F.lit(rule).cast("int").alias("rule"))
+        some = [met(name, df["id"], None)] if name in place else []
+        refs = F.array(*[met(r.parent, df[r.column], i) for i, r in enumerate(rules) if r.table == name])
+        refs = F.filter(refs, lambda m: m["id"].isNotNull())
+        if some or any(r.table == name for r in rules):
+            both = (F.concat(F.array(*some), refs) if some and any(r.table == name for r in rules)
+                    else F.array(*some) if some else refs)
+            parts.append(df.select(F.explode(both).alias("m")).select("m.*"))
+    return (reduce(DataFrame.unionByName, parts).groupBy("at", "id")
+            .agg(F.count_if(F.col("rule").isNull()).alias("own"),
+                 *[F.count_if(F.col("rule") == i).alias(f"r{i}") for i in range(len(rules))]))
+
+
+def dangling(tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES) -> DataFrame:
+    """``rule, value, n``: every value that matches no parent id, with its number of rows, stored by rule.
+
+    ``rule`` is the position in ``rules``.
+    """
+    rules = list(rules)
+    if not rules:
+        raise ValueError("no references to check")
+    loose = _meetings(tables, rules, dict.fromkeys(r.parent for r in rules)).where("own = 0")
+    counts = F.array(*[F.struct(F.lit(i).alias("rule"), F.col("id").alias("value"), F.col(f"r{i}").alias("n"))
+                       for i in range(len(rules))])
+    found = loose.select(F.explode(F.filter(counts, lambda c: c["n"] > 0)).alias("c")).select("c.*")
+    return saved(found, "dangling", partition_by="rule")
+
+
+def flag_dangling(child: DataFrame, column: str, values: DataFrame, flag: str) -> DataFrame:
+    """Add boolean ``flag``: true when ``column`` is one of the distinct ``values``.
+
+    The values are stored, so Spark knows their true size when it plans the
+    join: a small set is broadcast and the wide child table is not shuffled, a
+    large one is joined by shuffling.  NULL references, which may be most rows,
+    are then spread over all tasks by row id.
     """
     key = f"__{flag}_value"
-    bad = (saved(dangling_values(child, column, parent, key), "dangling")
-           .withColumn(f"__{flag}_hit", F.lit(True)).withColumn(f"__{flag}_spread", F.lit(0)))
+    bad = values.select(F.col("value").alias(key), F.lit(True).alias(f"__{flag}_hit"), F.lit(0).alias(f"__{flag}_spread"))
     spread = F.when(child[column].isNull(), F.pmod(F.hash(child["id"]), F.lit(1 << 20))).otherwise(F.lit(0))
     j = child.join(bad, (child[column] == bad[key]) & (spread == bad[f"__{flag}_spread"]), "left")
     return (j.withColumn(flag, F.col(f"__{flag}_hit").isNotNull())
             .drop(key, f"__{flag}_hit", f"__{flag}_spread"))
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Child rows whose ``column`` dangles (anti join; NULL references excluded)."""
-    key = "__parent_id"
-    keys = parent_keys(parent, key)
-    return (child.where(F.col(column).isNotNull())
-            .join(keys, F.col(column) == F.col(key), "left_anti"))
-
-
-def _rules_for(table: str, rules: Iterable[Reference]) -> list[Reference]:
-    return [r for r in rules if r.table == table]
-
-
 def check_rules(rules: Iterable[Reference]) -> list[Reference]:
     """Reject rule sets that would delete from a parent table.
 
@@ -78,53 +87,71 @@ def check_rules(rules: Iterable[Reference]) -> list[Reference]:
     return rules
 
 
-def repair_table(table: str, df: DataFrame, tables: Mapping[str, DataFrame],
-                 rules: Iterable[Reference] = REFERENCES) -> DataFrame:
-    """Apply every rule of ``table`` in one plan: NULL out or drop dangling references."""
-    mine = _rules_for(table, check_rules(rules))
-    columns = df.columns
-    out = df
-    drops = []
-    for i, r in enumerate(mine):
+def _repaired(table: str, df: DataFrame, rules: list[Reference], bad: DataFrame) -> DataFrame:
+    columns, drops = df.columns, []
+    for i, r in enumerate(rules):
+        if r.table != table:
+            continue
         flag = f"__dangling_{i}"
-        out = flag_dangling(out, r.column, tables[r.parent], flag)
+        df = flag_dangling(df, r.column, bad.where(F.col("rule") == i), flag)
         if r.action == Reference.SET_NULL:
-            out = out.withColumn(r.column, F.when(F.col(flag), F.lit(None)).otherwise(F.col(r.column)))
+            df = df.withColumn(r.column, F.when(~F.col(flag), F.col(r.column)))
         else:
             drops.append(flag)
     for flag in drops:
-        out = out.where(~F.col(flag))
-    return out.select(*columns)
+        df = df.where(~F.col(flag))
+    return df.select(*columns)
 
 
-def repair(tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES) -> dict[str, DataFrame]:
-    """All tables repaired against the parents as given."""
+def repair_table(table: str, tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES) -> DataFrame:
+    """Apply every rule of ``table`` in one plan: NULL out or drop dangling references."""
+    mine = [r for r in check_rules(rules) if r.table == table]
+    needed = {n: tables[n] for n in {table, *(r.parent for r in mine)}}
+    return _repaired(table, tables[table], mine, dangling(needed, mine)) if mine else tables[table]
+
+
+def repair(tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES,
+           bad: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All tables repaired against the parents as given; ``bad`` may hold what :func:`dangling` found."""
     rules = check_rules(rules)
-    return {name: repair_table(name, df, tables, rules) for name, df in tables.items()}
+    bad = dangling(tables, rules) if bad is None else bad
+    return {name: _repaired(name, df, rules, bad) for name, df in tables.items()}
+
+
+def _named(df: DataFrame, rules: list[Reference], *attributes: str) -> DataFrame:
+    """The columns ``attributes`` of each row's rule, then the other columns of ``df``."""
+    of = lambda a: F.element_at(F.array(*[F.lit(getattr(r, a)) for r in rules]), F.col("rule") + 1).alias(a)
+    return df.select(*map(of, attributes), *[c for c in df.columns if c != "rule"])
 
 
-def rule_hits(tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES) -> DataFrame:
+def rule_hits(tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES,
+              bad: DataFrame | None = None) -> DataFrame:
     """One row per rule: ``table, column, action, dangling`` (rows whose reference dangles)."""
+    rules = check_rules(rules)
+    bad = dangling(tables, rules) if bad is None else bad
+    every = bad.sparkSession.createDataFrame([(i, 0) for i in range(len(rules))], "rule int, n long")
+    hits = bad.select("rule", "n").unionByName(every).groupBy("rule").agg(F.sum("n").alias("dangling"))
+    return _named(hits, rules, "table", "column", "action")
+
+
+def _orphans(tables: Mapping[str, DataFrame], rules: list[Reference], bad: DataFrame) -> DataFrame:
+    """``rule, row_id, value`` of every dangling reference, from one narrow scan per table."""
     parts = []
-    for r in check_rules(rules):
-        n = orphans(tables[r.table], r.column, tables[r.parent]).agg(F.count(F.lit(1)).alias("dangling"))
-        parts.append(n.select(F.lit(r.table).alias("table"), F.lit(r.column).alias("column"),
-                              F.lit(r.action).alias("action"), "dangling"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for name, df in tables.items():
+        refs = [F.struct(F.lit(i).alias("rule"), df[r.column].cast("long").alias("value"))
+                for i, r in enumerate(rules) if r.table == name]
+        if refs:
+            rows = df.select(df["id"].cast("long").alias("row_id"),
+                             F.explode(F.filter(F.array(*refs), lambda r: r["value"].isNotNull())).alias("r"))
+            parts.append(rows.select("r.rule", "row_id", "r.value"))
+    return (reduce(DataFrame.unionByName, parts).join(bad.select("rule", "value"), ["rule", "value"])
+            .select("rule", "row_id", "value"))
 
 
 def orphan_references(tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES) -> DataFrame:
     """Every dangling reference: ``table, column, row_id, value`` (repeated rows repeat)."""
-    parts = []
-    for r in rules:
-        o = orphans(tables[r.table], r.column, tables[r.parent])
-        parts.append(o.select(F.lit(r.table).alias("table"), F.lit(r.column).alias("column"),
-                              F.col("id").cast("long").alias("row_id"),
-                              F.col(r.column).cast("long").alias("value")))
-    return reduce(DataFrame.unionByName, parts)
+    rules = list(rules)
+    return _named(_orphans(tables, rules, dangling(tables, rules)), rules, "table", "column")
 
 
 def repair_preview(tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES) -> DataFrame:
@@ -134,14 +161,13 @@ def repair_preview(tables: Mapping[str, DataFrame], rules: Iterable[Reference] =
     in ``dangling``; a rule without hits gives one row with NULLs.
     """
     rules = check_rules(rules)
-    found = orphan_references(tables, rules)
-    hits = found.groupBy("table", "column").agg(F.count(F.lit(1)).alias("dangling"))
-    spark = found.sparkSession
-    named = spark.createDataFrame([(r.table, r.column, r.action) for r in rules],
-                                  "table string, column string, action string")
-    return (named.join(hits, ["table", "column"], "left").join(found, ["table", "column"], "left")
-            .select("table", "column", "action", F.coalesce("dangling", F.lit(0)).alias("dangling"),
-                    "row_id", "value"))
+    bad = dangling(tables, rules)
+    totals = {r["rule"]: r["n"] for r in bad.groupBy("rule").agg(F.sum("n").alias("n")).collect()}
+    hits = F.element_at(F.array(*[F.lit(totals.get(i, 0)).cast("long") for i in range(len(rules))]), F.col("rule") + 1)
+    none = bad.sparkSession.createDataFrame([(i, None, None) for i in range(len(rules)) if i not in totals],
+                                            "rule int, row_id long, value long")
+    found = _orphans(tables, rules, bad).unionByName(none).select("rule", hits.alias("dangling"), "row_id", "value")
+    return _named(found, rules, "table", "column", "action")
 
 
 def key_violations(df: DataFrame, key: str = "id") -> DataFrame:
@@ -163,23 +189,25 @@ def primary_key_check(tables: Mapping[str, DataFrame], order: Iterable[str] = TA
 
 def constraint_check(tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES,
                      order: Iterable[str] = TABLE_ORDER) -> DataFrame:
-    """One row per primary key and foreign key: ``table, column, kind, violations, passed``."""
-    parts = []
-    for t in order:
-        v = key_violations(tables[t]).agg(
-            F.sum(F.when(F.col("id").isNull(), F.col("n_rows")).otherwise(F.lit(1))).alias("violations"))
-        parts.append(v.select(F.lit(t).alias("table"), F.lit("id").alias("column"),
-                              F.lit("primary").alias("kind"),
-                              F.coalesce(F.col("violations").cast("long"), F.lit(0).cast("long"))
-                              .alias("violations")))
-    for r in rules:
-        v = orphans(tables[r.table], r.column, tables[r.parent]).agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(v.select(F.lit(r.table).alias("table"), F.lit(r.column).alias("column"),
-                              F.lit("foreign").alias("kind"), F.col("violations").cast("long")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("passed", F.col("violations") == 0)
+    """One row per primary key and foreign key: ``table, column, kind, violations, passed``.
+
+    All constraints are checked together: one scan per table, one grouping.
+    A key is violated by every id that occurs more than once and by every row
+    without an id.
+    """
+    rules, order = list(rules), list(order)
+    met = _meetings(tables, rules, order)
+    broken = F.when(F.col("id").isNull(), F.col("own")).otherwise((F.col("own") > 1).cast("long"))
+    sums = ([F.sum(F.when(F.col("at") == i, broken)) for i in range(len(order))]
+            + [F.sum(F.when(F.col("own") == 0, F.col(f"r{i}"))) for i in range(len(rules))])
+    named = [(t, "id", "primary") for t in order] + [(r.table, r.column, "foreign") for r in rules]
+    totals = met.agg(*[F.coalesce(n, F.lit(0)).alias(f"n{i}") for i, n in enumerate(sums)])
+
+    def row(i: int, table: str, column: str, kind: str) -> Column:
+        return F.struct(F.lit(table).alias("table"), F.lit(column).alias("column"), F.lit(kind).alias("kind"),
+                        F.col(f"n{i}").alias("violations"), (F.col(f"n{i}") == 0).alias("passed"))
+
+    return totals.select(F.explode(F.array(*[row(i, *n) for i, n in enumerate(named)])).alias("c")).select("c.*")
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the

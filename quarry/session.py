@@ -66,7 +66,7 @@ def remove(spark: SparkSession, path: str) -> None:
     _own.discard(path)
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """``df`` written once below the work folder and read back.
 
     Later steps then start from stored files: nothing is computed twice, a
@@ -77,7 +77,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     path = new_dir(spark, label)
     if _made.get() is not None:
         _made.get().append(path)
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -15,7 +15,7 @@ def test_comment_rules_by_hand(spark):
     posts = spark.createDataFrame([(10,), (51,), (51,)], "id long")
     users = spark.createDataFrame([(1,), (2,)], "id long")
     tables = {"comments": comments, "posts": posts, "users": users}
-    kept = sorted(r.id for r in integrity.repair_table("comments", comments, tables).collect())
+    kept = sorted(r.id for r in integrity.repair_table("comments", tables).collect())
     assert kept == [1, 2, 6]
 
 
@@ -24,7 +24,7 @@ def test_set_null_keeps_rows(spark):
                                   "id long, parent_id long, accepted_answer_id long, owner_user_id long")
     users = spark.createDataFrame([(1,)], "id long")
     tables = {"posts": posts.withColumn("last_editor_user_id", F.lit(None).cast("long")), "users": users}
-    out = {r.id: r for r in integrity.repair_table("posts", tables["posts"], tables).collect()}
+    out = {r.id: r for r in integrity.repair_table("posts", tables).collect()}
     assert out[10].accepted_answer_id is None and out[11].owner_user_id is None
     assert out[51].parent_id is None and out[11].parent_id == 10
 
@@ -95,11 +95,11 @@ def test_repair_does_not_shuffle_bodies_for_a_few_dangling_values(spark, sf01):
     from quarry import jobs
 
     tables = jobs.all_tables(spark, sf01)
-    small = integrity.repair_table("posts", tables["posts"], tables)
+    small = integrity.repair_table("posts", tables)
     assert "hashpartitioning" not in small._jdf.queryExecution().executedPlan().toString()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        large = integrity.repair_table("posts", tables["posts"], tables)
+        large = integrity.repair_table("posts", tables)
         assert sorted(rows(large), key=repr) == sorted(rows(small), key=repr)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
