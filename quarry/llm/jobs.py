@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.llm import (disclosure, embedding_dedup, licenses, mixing, neighbours, quality, ranked_search, secrets, segment,
                         simhash, urls, vector_codes)
-from quarry.session import read_table
+from quarry.session import leaves_result_only, read_table
 
 # The corpus tree is domain, language, source; weights hold among siblings.
 REFERENCE_SOURCES = ("src15", "src16", "src17", "src18", "src19")
@@ -48,6 +48,7 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> quality.CompressionMode
     return quality.train(docs, labels, ~held_out())
 
 
+@leaves_result_only
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-equal vectors with the same label."""
     return embedding_dedup.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
@@ -71,6 +72,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
                         F.array_join(every, ",").alias("labels"), "score")
 
 
+@leaves_result_only
 def corpus_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents chosen for training so that their tokens meet the weights, up to four epochs."""
     return mixing.mix(read_table(spark, folder, "documents"), mix_levels(), MIX_WEIGHTS, MIX_SHARE, max_epochs=4)
