@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.llm import jobs, mixing, quality, secrets, segment, simhash
-from quarry.session import read_table, saved
+from quarry.session import leaves_result_only, read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,6 +51,6 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of ``folder``; each result is stored before the next one reads it."""
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), name)
+    for _, stage in STAGES:
+        docs = leaves_result_only(stage)(spark, docs, folder)
     return docs
