@@ -8,12 +8,14 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import activity, approx, history, links, pairs, people, reports, threads
 from quarry.operators import integrity
 from quarry.schema import TABLE_ORDER
-from quarry.session import new_dir, read_table
+from quarry.session import leaves_result_only, new_dir, read_table, saved
 
 
 def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -74,12 +76,23 @@ def pair_preaggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_pair_report(spark: SparkSession, folder: str, topic: str = "postgresql",
-                      min_count: int = 4, k: int = 20) -> DataFrame:
-    """Build the pre-aggregated table, then answer ``topic`` from it alone."""
-    totals = pair_preaggregate(spark, folder)
+                      min_count: int = 4, k: int = 20, pair_table: str | None = None) -> DataFrame:
+    """Answer ``topic`` from the pre-aggregated table at ``pair_table`` alone; without a path it is built first."""
+    totals = spark.read.parquet(pair_table) if pair_table else pair_preaggregate(spark, folder)
     return pairs.topic_pair_report(totals, topic, min_count, k)
 
 
+def refresh_pair_table(spark: SparkSession, folder: str, pair_table: str) -> DataFrame:
+    """Bring the pair table of the stored posts up to date with the delivered ones; writes a new table."""
+    from quarry.plans import load
+
+    posts, users = _t(spark, folder, "posts", "users")
+    latest = saved(load.delivered_posts(posts, read_table(spark, folder, "dump_lines")), "delivered-posts")
+    path = new_dir(spark, "pair_totals")
+    pairs.write_pair_totals(pairs.refreshed_pair_totals(spark.read.parquet(pair_table), posts, latest, users), path)
+    return spark.read.parquet(path)
+
+
 # Accepted-answer reports ----------------------------------------------------
 
 def negative_accepted_answers(spark: SparkSession, folder: str, tag: str = "postgresql",
@@ -145,6 +158,11 @@ def post_tags(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def questions_with_tags(spark: SparkSession, folder: str,
+                        tags: Sequence[str] = ("postgresql", "performance")) -> DataFrame:
+    return threads.questions_with_tags(post_tags(spark, folder), read_table(spark, folder, "posts"), tags)
+
+
 # Activity -------------------------------------------------------------------
 
 def post_vote_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,6 +197,7 @@ def most_linked_questions(spark: SparkSession, folder: str, k: int = 20) -> Data
     return activity.most_linked_questions(post_links, posts, k)
 
 
+@leaves_result_only
 def duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return links.duplicate_clusters(read_table(spark, folder, "post_links"))
 
@@ -207,6 +226,7 @@ def primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.primary_key_check(all_tables(spark, folder))
 
 
+@leaves_result_only
 def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.orphan_references(all_tables(spark, folder))
 
@@ -269,50 +289,61 @@ def _typed(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return typed_load(read_table(spark, folder, "dump_lines"), table)
 
 
+@leaves_result_only
 def users_typed_load(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(spark, folder, "users")
 
 
+@leaves_result_only
 def posts_typed_load(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(spark, folder, "posts")
 
 
+@leaves_result_only
 def tags_typed_load(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(spark, folder, "tags")
 
 
+@leaves_result_only
 def votes_typed_load(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(spark, folder, "votes")
 
 
+@leaves_result_only
 def badges_typed_load(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(spark, folder, "badges")
 
 
+@leaves_result_only
 def post_history_typed_load(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(spark, folder, "post_history")
 
 
+@leaves_result_only
 def post_links_typed_load(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(spark, folder, "post_links")
 
 
+@leaves_result_only
 def comments_typed_load(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(spark, folder, "comments")
 
 
+@leaves_result_only
 def domain_violations(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.sources import typed_load
 
     return typed_load.domain_violations(read_table(spark, folder, "dump_lines"))
 
 
+@leaves_result_only
 def xml_row_scan(spark: SparkSession, folder: str) -> DataFrame:
     from quarry.sources import typed_load
 
     return typed_load.xml_row_scan(read_table(spark, folder, "dump_lines"))
 
 
+@leaves_result_only
 def attribute_discovery(spark: SparkSession, folder: str, file: str = "Posts.xml") -> DataFrame:
     from quarry.sources import typed_load
 
@@ -367,6 +398,7 @@ def answer_author_skew(spark: SparkSession, folder: str) -> DataFrame:
     return people.answer_skew(*_t(spark, folder, "posts", "users"))
 
 
+@leaves_result_only
 def answerer_rank(spark: SparkSession, folder: str) -> DataFrame:
     return people.answerer_rank(*_t(spark, folder, "posts", "users"))
 
@@ -375,6 +407,12 @@ def posts_as_of(spark: SparkSession, folder: str, as_of: str = "2020-01-01 00:00
     return history.posts_as_of(read_table(spark, folder, "post_history"), as_of)
 
 
+@leaves_result_only
+def edit_wars(spark: SparkSession, folder: str, min_rollbacks: int = 3) -> DataFrame:
+    return history.edit_wars(read_table(spark, folder, "edit_history"), min_rollbacks)
+
+
+@leaves_result_only
 def repair_dump_dry_run(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.repair_preview(all_tables(spark, folder))
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from quarry.functions import measures as M
 from quarry.functions.tags import has_tag_substring, has_whole_tag, ordered_pairs, tag_list
+from quarry.session import saved
 
 QUESTION = 1
 ANSWER = 2
@@ -218,6 +219,34 @@ def pair_totals(posts: DataFrame, users: DataFrame) -> DataFrame:
                        F.col("reputation_n").cast("long").alias("reputation_n"))
 
 
+def refreshed_pair_totals(totals: DataFrame, posts: DataFrame, latest: DataFrame, users: DataFrame) -> DataFrame:
+    """``totals`` of ``posts`` brought up to date with ``latest``, posts that are new or replace those of their id.
+
+    Only questions that the delivery touches are looked at: delivered ones, and
+    those that a delivered answer belongs to or belonged to before.  Their sums
+    from the old posts are taken away and those from the new ones added.  As
+    sums are exact, the result equals a table built anew, and a delivery that
+    is applied again changes nothing.
+    """
+    thread = F.when(F.col("post_type_id") == ANSWER, F.col("parent_id")).otherwise(F.col("id")).alias("thread")
+    columns = ["id", "post_type_id", "parent_id", "owner_user_id", "creation_date", "tags"]
+    old, new = (p.select(*columns, thread) for p in (posts, latest))
+    ids = latest.select("id")
+    touched = saved(new.select("thread").union(ids).union(old.join(ids, "id", "left_semi").select("thread"))
+                    .where(F.col("thread").isNotNull()).distinct(), "touched-questions")
+    before = saved(old.join(touched, "thread", "left_semi").select(*columns), "touched-posts")
+    after = before.join(ids, "id", "left_anti").unionByName(new.join(touched, "thread", "left_semi").select(*columns))
+    sums = ["pair_count", "delay_micros_sum", "delay_n", "reputation_sum", "reputation_n"]
+    gone = pair_totals(before, users)
+    gone = gone.select("topic", "tag1", "tag2", *[(-F.col(c)).cast(gone.schema[c].dataType).alias(c) for c in sums])
+    both = (totals.unionByName(gone).unionByName(pair_totals(after, users)).groupBy("topic", "tag1", "tag2")
+            .agg(*[F.sum(c).cast(totals.schema[c].dataType).alias(c) for c in sums]))
+    known = {"delay_micros_sum": "delay_n", "reputation_sum": "reputation_n"}  # sums over nothing are NULL
+    return (both.where("pair_count > 0")
+            .select("topic", "tag1", "tag2", *[F.when(F.col(known[c]) > 0, F.col(c)).alias(c) if c in known else c
+                                               for c in sums]))
+
+
 def write_pair_totals(totals: DataFrame, path: str) -> None:
     """Write the pre-aggregated table range-partitioned and sorted by topic.
 
@@ -235,35 +264,7 @@ def topic_pair_report(totals: DataFrame, topic: str, min_count: int = 4, k: int
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) for the
-# default pair report; tests compare the DataFrame job with it.
-TAG_PAIR_STATS_SQL = """
-WITH q AS (
-    SELECT id, creation_date, tags,
-           CASE WHEN trim(tags, '|') = '' THEN []::VARCHAR[]
-                ELSE string_split(trim(tags, '|'), '|') END AS lst
-    FROM posts WHERE post_type_id = 1 AND contains(tags, '|postgresql|')
-), a AS (
-    SELECT p.id AS answer_id, p.parent_id, p.creation_date AS a_date, u.reputation
-    FROM posts p JOIN users u ON u.id = p.owner_user_id
-    WHERE p.post_type_id = 2
-), r AS (
-    SELECT t1.tag AS tag1, t2.tag AS tag2,
-           epoch_us(a.a_date)::HUGEINT - epoch_us(q.creation_date)::HUGEINT AS d,
-           a.reputation AS rep
-    FROM q JOIN a ON a.parent_id = q.id, unnest(q.lst) AS t1(tag), unnest(q.lst) AS t2(tag)
-    WHERE t1.tag < t2.tag
-)
-SELECT tag1, tag2, count(*) AS pair_count,
-       CASE WHEN count(d) = 0 THEN NULL ELSE
-         sign(sum(d)) * ((2 * abs(sum(d)) * 100 + count(d) * 3600000000::HUGEINT)
-                         // (2 * count(d) * 3600000000::HUGEINT)) / 100.0 END AS avg_hours_to_answer,
-       CASE WHEN count(rep) = 0 THEN NULL ELSE
-         (sign(sum(rep)) * ((2 * abs(sum(rep)::HUGEINT) + count(rep)) // (2 * count(rep))))::BIGINT
-       END AS avg_user_reputation
-FROM r GROUP BY tag1, tag2 HAVING count(*) >= 4
-ORDER BY pair_count DESC, tag1, tag2 LIMIT 20
-"""
-
+# pair reports; tests compare the DataFrame jobs with it.
 TOPIC_QUESTIONS_SQL = """
 SELECT id AS question_id, creation_date, tags FROM posts
 WHERE post_type_id = 1 AND contains(tags, '|postgresql|')
@@ -321,5 +322,7 @@ SELECT answer_id, question_id, tag1, tag2, d / 3600000000.0 AS hours_to_answer,
 
 TAG_PAIR_GROUPS_SQL = _PAIR_ROWS_SQL + "SELECT tag1, tag2, " + _PAIR_MEANS_SQL + " FROM r GROUP BY tag1, tag2"
 
+TAG_PAIR_STATS_SQL = TAG_PAIR_GROUPS_SQL + " HAVING count(*) >= 4 ORDER BY pair_count DESC, tag1, tag2 LIMIT 20"
+
 TAG_PAIR_STATS_BY_YEAR_SQL = (_PAIR_ROWS_SQL + "SELECT year::INTEGER AS year, tag1, tag2, " + _PAIR_MEANS_SQL
                               + " FROM r WHERE year IS NOT NULL GROUP BY year, tag1, tag2 HAVING count(*) >= 4")

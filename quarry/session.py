@@ -114,10 +114,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    fs, p = _fs(spark, path)
+    return fs.getFileStatus(p).getLen()
+
+
 def publish(spark: SparkSession, made: str, path: str) -> None:
     """Rename the finished folder ``made`` to ``path``, which must not exist yet."""
     fs, source = _fs(spark, made)
     target = _fs(spark, path)[1]
+    fs.mkdirs(target.getParent())
     if fs.exists(target) or not fs.rename(source, target):
         raise FileExistsError(f"{path} cannot take the new tables")
 

@@ -64,3 +64,15 @@ def test_report_scans_prune_and_push_down(spark, sf01):
     assert "body" not in text.lower().replace("nobody", "")
     assert "PushedFilters" in text and "EqualTo(post_type_id,1)" in text
     assert "StringContains(tags," in text
+
+
+def test_frequent_items_keep_their_bounds_under_skew(spark):
+    # One value holds a third of all rows, a few lie around the support, and most are rare.
+    counts = {"hot": 60_000, **{f"near{i}": 1_500 + 60 * i for i in range(20)}, **{f"rare{i}": 1 for i in range(80_000)}}
+    df = (spark.createDataFrame(list(counts.items()), "item string, n int").repartition(16)
+          .select(F.explode(F.expr("array_repeat(item, n)")).alias("item")).repartition(12))
+    n, support, error = sum(counts.values()), 0.01, 0.002
+    got = {r["item"]: r.estimate for r in approx.frequent_items(df, "item", support, error).collect()}
+    assert {k for k, v in counts.items() if v >= support * n} <= set(got)
+    assert all(counts[k] >= (support - error) * n and abs(v - counts[k]) <= error * n for k, v in got.items())
+    assert approx.frequent_items(df.where("item is null"), "item", support, error).count() == 0

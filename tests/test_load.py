@@ -7,6 +7,7 @@ import pytest
 from quarry import schema as S
 from quarry.plans import load
 from quarry.session import new_dir, path_exists, write_marker
+from quarry.sources.typed_load import MalformedXml
 from quarry.sources.xml_folder import read_lines
 
 LINES = "path string, line_no long, line string"
@@ -80,7 +81,58 @@ def test_files_read_in_blocks_keep_their_line_numbers(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sorted((r.path.split("/")[-1], r.line_no, r.line) for r in got) == sorted(
-        (name, i, line) for name, text in files.items() for i, line in enumerate(text.replace("\r", "").split("\n"), 1))
+        (name, i, line) for name, text in files.items() for i, line in enumerate(text.split("\n"), 1))
+
+
+def test_only_changed_files_are_loaded_again(spark, tmp_path):
+    folder, target = tmp_path / "archive", new_dir(spark, "reload")
+    folder.mkdir()
+
+    def put(files):
+        for name, text in files.items():
+            (folder / name).write_bytes(text.encode())
+        report = load.reload_folder(spark, str(folder), target).collect()
+        tables = {n: df.collect() for n, df in load.loaded_tables(spark, target).items()}
+        assert {r.table: r.rows for r in report} == {S.TABLES[n].label: len(rows) for n, rows in tables.items()}
+        return {r.table for r in report if r.reloaded}, tables
+
+    files = archive()
+    assert put(files)[0] == {spec.label for spec in S.TABLES.values()}
+    assert put(files)[0] == set()  # written anew with the same bytes
+    more = archive(answers=6)
+    changed, tables = put({"Posts.xml": more["Posts.xml"]})
+    assert changed == {"Posts"} and len(tables["posts"]) == 7
+    assert put({"Posts.xml": more["Posts.xml"] + "\n"})[0] == {"Posts"}
+    a, *rest, z = (more["Posts.xml"] + "\n").splitlines(True)
+    changed, tables = put({"Posts.xml": "".join([a, *rest[::-1], z])})  # the same lines in another order
+    assert changed == {"Posts"}
+    for bad in (archive(votes='<row Id="1" VoteTypeId="40000" />')["Votes.xml"], "<rows>"):
+        (folder / "Votes.xml").write_text(bad)
+        with pytest.raises((load.LoadRejected, MalformedXml)):
+            load.reload_folder(spark, str(folder), target)
+        assert {n: df.collect() for n, df in load.loaded_tables(spark, target).items()} == tables
+
+
+def test_a_violation_in_a_finished_table_stops_a_resumed_load(spark):
+    lines = lines_of(spark, archive(votes='<row Id="1" PostId="1" VoteTypeId="40000" />'))
+    target = new_dir(spark, "stopped")
+    spark.createDataFrame([(1,)], "id int").write.parquet(f"{target}/votes.parquet")
+    write_marker(spark, f"{target}/{load.DONE}/votes")
+    with pytest.raises(load.LoadRejected):
+        load.resume_load(lines, target)
+    assert not path_exists(spark, f"{target}/users.parquet")
+
+
+def test_reports_run_on_the_query_layout(spark, sf01):
+    from quarry.plans import layout, pairs, reports
+
+    posts, users = (spark.read.parquet(f"{sf01}/{n}.parquet") for n in ("posts", "users"))
+    paths = layout.write_for_queries(posts, users, new_dir(spark, "layout"))
+    laid, people = layout.read_posts(spark, paths["posts"], posts.columns), spark.read.parquet(paths["users"])
+    for report in (pairs.tag_pair_stats, reports.negative_accepted_answers):
+        found = report(laid, people)
+        assert found.collect() == report(posts, users).collect()
+        assert "PartitionFilters: [isnotnull(post_type_id" in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_delays_ignore_the_session_time_zone(spark):

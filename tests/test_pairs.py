@@ -100,3 +100,27 @@ def test_whole_tag_questions_are_substring_questions(spark, sf01):
     whole = {r.question_id for r in jobs.topic_questions(spark, sf01).collect()}
     sub = {r.question_id for r in jobs.topic_questions_substring(spark, sf01).collect()}
     assert whole < sub
+
+
+def test_refreshed_pair_table_equals_a_new_one(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from quarry.plans.load import merged
+    from quarry.session import read_table
+
+    posts, users = read_table(spark, sf01, "posts"), read_table(spark, sf01, "users")
+    some = posts.where(F.pmod(F.hash("id"), F.lit(9)) == 0)
+    k = F.pmod(F.hash(F.lit(1), "id"), F.lit(6))
+    # Answers change owner, time or parent, questions their tags, and some posts their kind; others are new.
+    latest = (some.withColumn("owner_user_id", F.when(k == 0, 5).otherwise(F.col("owner_user_id")))
+              .withColumn("creation_date", F.when(k != 1, F.col("creation_date")))
+              .withColumn("parent_id", F.when(k == 2, 1).otherwise(F.col("parent_id")))
+              .withColumn("tags", F.when(k == 3, "|sql|index|").otherwise(F.col("tags")))
+              .withColumn("post_type_id", F.when(k == 4, 2).otherwise(F.col("post_type_id")).cast("short"))
+              .withColumn("id", F.when(k == 5, F.col("id") + 10 ** 9).otherwise(F.col("id"))))
+    latest = latest.select(*[F.col(c).cast(posts.schema[c].dataType).alias(c) for c in posts.columns])
+    new = pairs.refreshed_pair_totals(pairs.pair_totals(posts, users), posts, latest, users)
+    wanted = rows(pairs.pair_totals(merged(posts, latest), users))
+    assert len(wanted) > 100 and sorted(map(str, rows(new))) == sorted(map(str, wanted))
+    again = pairs.refreshed_pair_totals(new, merged(posts, latest), latest, users)
+    assert sorted(map(str, rows(again))) == sorted(map(str, wanted))
