@@ -376,6 +376,14 @@ def dump_to_reports(spark: SparkSession, folder: str) -> DataFrame:
     return load.dump_to_reports(read_table(spark, folder, "dump_lines"), new_dir(spark, "chain"))
 
 
+def archive_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the delivered dump into the stored tables, below a new folder; returns counts per table."""
+    from quarry.plans import refresh
+
+    return refresh.refresh_archive(all_tables(spark, folder), read_table(spark, folder, "dump_lines"),
+                                   new_dir(spark, "refreshed"))
+
+
 def posts_upsert_from_xml(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the archive's Posts.xml rows into the stored posts, write and read back."""
     from quarry.plans import load

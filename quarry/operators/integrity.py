@@ -19,37 +19,49 @@ from quarry.schema import PARENT_TABLES, REFERENCES, TABLE_ORDER, Reference
 from quarry.session import saved
 
 
-def _meetings(tables: Mapping[str, DataFrame], rules: list[Reference], keys: Iterable[str]) -> DataFrame:
+def _meetings(tables: Mapping[str, DataFrame], rules: list[Reference], keys: Iterable[str],
+              children: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """``at, id, own, r0, r1, ...``: per table and id its rows there, and the references to it by rule.
 
-    ``at`` numbers the tables of ``keys``, whose own ids take part.
+    ``at`` numbers the tables of ``keys``, whose own ids take part.  References
+    are those of ``children``, if given.
     """
     place = {t: i for i, t in enumerate(keys)}
-    parts = []
-    for name, df in tables.items():
-        met = lambda at, id_, rule: F.struct(F.lit(place[at]).alias("at"), id_.cast("long").alias("id"),
-                                             F.lit(rule).cast("int").alias("rule"))
-        some = [met(name, df["id"], None)] if name in place else []
-        refs = F.array(*[met(r.parent, df[r.column], i) for i, r in enumerate(rules) if r.table == name])
-        refs = F.filter(refs, lambda m: m["id"].isNotNull())
-        if some or any(r.table == name for r in rules):
-            both = (F.concat(F.array(*some), refs) if some and any(r.table == name for r in rules)
-                    else F.array(*some) if some else refs)
-            parts.append(df.select(F.explode(both).alias("m")).select("m.*"))
-    return (reduce(DataFrame.unionByName, parts).groupBy("at", "id")
+    if children is not None:
+        of = [_meetings_of(name, df, place, []) for name, df in tables.items() if name in place]
+        of += [_meetings_of(name, df, {}, rules, place) for name, df in children.items()]
+    else:
+        of = [_meetings_of(name, df, place, rules) for name, df in tables.items()]
+    return (reduce(DataFrame.unionByName, filter(None, of)).groupBy("at", "id")
             .agg(F.count_if(F.col("rule").isNull()).alias("own"),
                  *[F.count_if(F.col("rule") == i).alias(f"r{i}") for i in range(len(rules))]))
 
 
-def dangling(tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES) -> DataFrame:
+def _meetings_of(name: str, df: DataFrame, keys: Mapping[str, int], rules: list[Reference],
+                 places: Mapping[str, int] | None = None) -> DataFrame | None:
+    """``at, id, rule`` for each row's own id, if its table is one of ``keys``, and each of its references."""
+    places = keys if places is None else places
+    met = lambda at, column, rule: F.struct(F.lit(places[at]).alias("at"), df[column].cast("long").alias("id"),
+                                            F.lit(rule).cast("int").alias("rule"))
+    refs = [met(r.parent, r.column, i) for i, r in enumerate(rules) if r.table == name]
+    own = [met(name, "id", None)] if name in keys else []
+    if not refs and not own:
+        return None
+    both = F.filter(F.array(*own, *refs), lambda m: m["rule"].isNull() | m["id"].isNotNull())
+    return df.select(F.explode(both).alias("m")).select("m.*")
+
+
+def dangling(tables: Mapping[str, DataFrame], rules: Iterable[Reference] = REFERENCES,
+             children: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """``rule, value, n``: every value that matches no parent id, with its number of rows, stored by rule.
 
-    ``rule`` is the position in ``rules``.
+    ``rule`` is the position in ``rules``.  With ``children``, only the
+    references of those rows are looked at.
     """
     rules = list(rules)
     if not rules:
         raise ValueError("no references to check")
-    loose = _meetings(tables, rules, dict.fromkeys(r.parent for r in rules)).where("own = 0")
+    loose = _meetings(tables, rules, dict.fromkeys(r.parent for r in rules), children).where("own = 0")
     counts = F.array(*[F.struct(F.lit(i).alias("rule"), F.col("id").alias("value"), F.col(f"r{i}").alias("n"))
                        for i in range(len(rules))])
     found = loose.select(F.explode(F.filter(counts, lambda c: c["n"] > 0)).alias("c")).select("c.*")

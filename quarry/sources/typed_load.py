@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from quarry import schema as S
 from quarry.functions import coerce as C
@@ -46,12 +48,31 @@ def with_attributes(elements: DataFrame, attributes: Iterable[str], keep: Iterab
                                             for a in dict.fromkeys(attributes)])
 
 
-def typed_rows(elements: DataFrame, spec: S.TableSpec, keep: Iterable[str] = ()) -> DataFrame:
-    """One typed row per row element of ``spec``'s file, columns in declared order."""
+def rejects(column: S.Column) -> Column | None:
+    """Whether the declared type rejects a raw value outright; None for types that turn any value into NULL."""
+    raw = F.col(_raw(column.attribute))
+    if column.kind in (S.INT, S.SMALLINT):
+        return F.coalesce(C.int_out_of_range(raw, column.kind), F.lit(False))
+    if column.kind == S.UUID:
+        return F.coalesce(raw.isNotNull() & ~C.is_uuid(raw), F.lit(False))
+    return None
+
+
+def typed_rows(elements: DataFrame, spec: S.TableSpec, keep: Iterable[str] = (),
+               mark_rejected: str | None = None) -> DataFrame:
+    """One typed row per row element of ``spec``'s file, columns in declared order.
+
+    With ``mark_rejected``, a last column of that name tells rows without a
+    typed id or with a value that its column's type rejects outright.
+    """
     keep = list(keep)
     rows = elements.where(file_name(F.col("path")) == spec.file)
     raw = with_attributes(rows, [c.attribute for c in spec.columns], keep)
     cols = [C.coerce(F.col(_raw(c.attribute)), c.kind).cast(c.spark_type).alias(c.name) for c in spec.columns]
+    if mark_rejected:
+        bad = [r for r in map(rejects, spec.columns) if r is not None]
+        no_id = C.coerce(F.col(_raw("Id")), S.INT).isNull()
+        cols.append(reduce(or_, bad, no_id).alias(mark_rejected))
     return raw.select(*keep, *cols)
 
 
@@ -83,15 +104,10 @@ def domain_violations_of(elements: DataFrame, specs: Iterable[S.TableSpec]) -> D
     for spec in specs:
         checks = []
         for c in spec.columns:
-            raw = F.col(_raw(c.attribute))
-            if c.kind in (S.INT, S.SMALLINT):
-                bad = C.int_out_of_range(raw, c.kind)
-            elif c.kind == S.UUID:
-                bad = raw.isNotNull() & ~C.is_uuid(raw)
-            else:
-                continue
-            checks.append(F.when(F.coalesce(bad, F.lit(False)),
-                                 F.struct(F.lit(c.attribute).alias("column"), raw.alias("raw_value"))))
+            bad = rejects(c)
+            if bad is not None:
+                checks.append(F.when(bad, F.struct(F.lit(c.attribute).alias("column"),
+                                                   F.col(_raw(c.attribute)).alias("raw_value"))))
         if not checks:
             continue
         arr = F.filter(F.array(*checks), lambda x: x.isNotNull())
