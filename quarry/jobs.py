@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import activity, approx, history, links, pairs, people, reports, threads
+from quarry.plans import activity, approx, history, links, pairs, people, reports, search, threads
 from quarry.operators import integrity
 from quarry.schema import TABLE_ORDER
 from quarry.session import leaves_result_only, new_dir, read_table, saved
@@ -163,6 +163,13 @@ def questions_with_tags(spark: SparkSession, folder: str,
     return threads.questions_with_tags(post_tags(spark, folder), read_table(spark, folder, "posts"), tags)
 
 
+def post_search(spark: SparkSession, folder: str, query: str = "slow index scan", k: int = 20) -> DataFrame:
+    """Index the words of all questions and answers, then answer ``query`` from the index alone."""
+    index = new_dir(spark, "word-index")
+    search.write_word_index(read_table(spark, folder, "posts"), index)
+    return search.search(spark, index, query, k)
+
+
 # Activity -------------------------------------------------------------------
 
 def post_vote_totals(spark: SparkSession, folder: str) -> DataFrame:
