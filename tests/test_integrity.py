@@ -103,3 +103,10 @@ def test_repair_does_not_shuffle_bodies_for_a_few_dangling_values(spark, sf01):
         assert sorted(rows(large), key=repr) == sorted(rows(small), key=repr)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_all_constraints_take_one_scan_per_table(spark, sf01):
+    from quarry import jobs
+
+    plan = jobs.constraint_check(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 8 and plan.count("Exchange ") == 2
