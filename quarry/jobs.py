@@ -391,6 +391,14 @@ def archive_refresh(spark: SparkSession, folder: str) -> DataFrame:
                                    new_dir(spark, "refreshed"))
 
 
+@leaves_result_only
+def topic_archive(spark: SparkSession, folder: str, tag: str = "postgresql") -> DataFrame:
+    """Repair the archive and write the part about ``tag`` below a new folder; returns the ids in it."""
+    from quarry.plans import topic
+
+    return topic.topic_archive(integrity.repair(all_tables(spark, folder)), tag, new_dir(spark, "topic-archive"))
+
+
 def posts_upsert_from_xml(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the archive's Posts.xml rows into the stored posts, write and read back."""
     from quarry.plans import load
