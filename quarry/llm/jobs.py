@@ -92,8 +92,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two different SentencePiece segmentations of every document, and the digest of the text each decodes to."""
-    return segment.sample_segmentations(read_table(spark, folder, "documents"), piece_model(), k=2,
+    """Three different SentencePiece segmentations of every document, and the digest of the text each decodes to."""
+    return segment.sample_segmentations(read_table(spark, folder, "documents"), piece_model(), k=3,
                                         digest_col="decoded_sha256")
 
 

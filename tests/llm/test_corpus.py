@@ -101,7 +101,7 @@ def test_sampled_documents_decode_to_their_text(spark, tmp_path):
     df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     df.write.parquet(str(tmp_path / "documents.parquet"))
     rows = jobs.sampled_segmentations(spark, str(tmp_path)).collect()
-    assert {r.doc_id for r in rows} == set(range(len(TEXTS))) and max(r["rank"] for r in rows) == 2
+    assert {r.doc_id for r in rows} == set(range(len(TEXTS))) and max(r["rank"] for r in rows) == 3
     assert all(r.decoded_sha256 == hashlib.sha256((TEXTS[r.doc_id] or "").encode()).hexdigest() for r in rows)
 
 
