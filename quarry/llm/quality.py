@@ -66,11 +66,21 @@ class CompressionModel:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method.
+
+    Each step is halved until it lowers the loss.  Full steps can overshoot
+    without end where the labels are nearly separable.
+    """
+    def loss(w):
+        return np.logaddexp(0, np.where(y > 0, -1, 1) * (x @ w)).sum() + ridge / 2 * w @ w
+
     w = np.zeros(x.shape[1])
-    for _ in range(50):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -40, 40)))
         bend = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
         step = np.linalg.solve(bend, x.T @ (y - p) - ridge * w)
+        while np.abs(step).max() >= 1e-8 and not loss(w + step) <= loss(w):
+            step /= 2
         w += step
         if np.abs(step).max() < 1e-8:
             break

@@ -168,6 +168,19 @@ def test_quality_on_held_out_texts(spark):
     assert {r.score for r in quality.score_texts(docs, empty).collect()} == {0.5}
 
 
+def test_fit_settles_on_separable_labels():
+    rng = np.random.default_rng(8)
+    for n in (3, 20, 150, 1500):
+        for gap in (0.02, 0.2, 2.0):
+            y = (rng.random(n) < 0.85).astype(float)
+            a = np.where(y > 0, gap, -gap) + rng.normal(0, 0.05, n)
+            f = np.column_stack([a, rng.normal(-1, 0.3, n), rng.normal(0.6, 0.1, n)])
+            x = np.column_stack([np.ones(n), f, *[f[:, i] * f[:, j] for i in range(3) for j in range(i, 3)]])
+            w = quality._logistic(x, y)
+            slope = x.T @ (y - 1 / (1 + np.exp(-x @ w))) - 0.01 * w
+            assert np.abs(slope).max() < 1e-4, (n, gap)
+
+
 def test_outermost_finds_equal_all_comparisons():
     rnd = random.Random(7)
     for _ in range(300):
