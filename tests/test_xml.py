@@ -10,6 +10,7 @@ import pytest
 
 from conftest import rows
 from quarry import schema as S
+from quarry.functions.coerce import int_out_of_range
 from quarry.sources import typed_load
 from quarry.sources.xml_lines import parse_lines
 
@@ -62,6 +63,23 @@ def test_domain_violations(spark):
     assert found == [("Votes", 5, "VoteTypeId", "32768")]
 
 
+def test_a_table_reads_its_own_file_and_looks_each_attribute_up_once(spark):
+    parsed = parse_lines(lines_of(spark, {"a/Votes.xml": VOTES, "a/Comments.xml": COMMENTS}), ["Votes.xml", "Comments.xml"])
+    votes = S.TABLES["votes"]
+    for found in (typed_load.typed_rows(parsed.elements, votes), typed_load.domain_violations_of(parsed.elements, [votes])):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(file" in plan
+        assert 0 < plan.count("array_position(") <= len(votes.columns)
+
+
+def test_integers_just_outside_their_range(spark):
+    values = ["2147483647", "2147483648", " -2147483648 ", "-2147483649", "+0000000000000000000000000000000000000000007",
+              "9" * 50, "1.5", "", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [bool(r[0]) for r in df.select(int_out_of_range(df.v, S.INT)).collect()] == [
+        False, True, False, True, False, True, False, False, False]
+
+
 def test_malformed_file_is_reported_and_others_profiled(spark):
     bad = "<?xml version=\"1.0\"?>\n<drafts>\n  <row Id=\"1\" Title=\"fish & chips\" />\n</drafts>"
     unclosed = "<drafts>\n  <row Id=\"2\" Title=\"unclosed />\n</drafts>"
