@@ -6,7 +6,7 @@ import pytest
 
 from quarry import schema as S
 from quarry.plans import load
-from quarry.session import new_dir, path_exists, write_marker
+from quarry.session import compiled_rows, new_dir, path_exists, write_marker
 from quarry.sources.typed_load import MalformedXml
 from quarry.sources.xml_folder import read_lines
 
@@ -201,3 +201,19 @@ def test_answerer_rank_solves_its_equation(spark, sf01):
     assert sorted(got) == people
     assert np.allclose([got[u][1] for u in people], exact, rtol=1e-4)
     assert sum(a for a, _ in got.values()) == len(links)
+
+
+def test_lines_are_numbered_without_moving_them(spark, tmp_path):
+    (tmp_path / "Votes.xml").write_text("<votes>\n<row/>\n</votes>\n")
+    lines = read_lines(spark, str(tmp_path))
+    assert sorted(r.line_no for r in lines.collect()) == [1, 2, 3]
+    assert "hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compiled_rows_gives_the_setting_back(spark):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(key, None)
+    with pytest.raises(KeyError), compiled_rows(spark):
+        assert spark.conf.get(key) == "8000"
+        raise KeyError
+    assert spark.conf.get(key, None) == before

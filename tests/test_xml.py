@@ -12,7 +12,7 @@ from conftest import rows
 from quarry import schema as S
 from quarry.functions.coerce import int_out_of_range
 from quarry.sources import typed_load
-from quarry.sources.xml_lines import parse_lines
+from quarry.sources.xml_lines import STATES, _parse, parse_lines
 
 LINES = "path string, line_no long, line string"
 
@@ -207,3 +207,15 @@ def test_declared_entities_hold_in_the_whole_of_a_long_file(spark):
     got = {r.id: r.body for r in typed_load.typed_load(df, "posts").collect()}
     assert len(got) == 9001 and got[9000] == "by someone"
     assert {r.attribute for r in typed_load.attribute_discovery(df).collect()} == {"Id", "Title", "Body"}
+
+
+def test_states_are_reported_only_for_files_with_a_chunk_that_ends_inside_markup(spark):
+    rows_of = lambda a, z: "\n".join(f'<row Id="{i}"/>' for i in range(a, z))
+    plain = f"<votes>\n{rows_of(0, 20)}\n</votes>"
+    broken = f"<tags>\n{rows_of(0, 5)}\n<!-- {rows_of(5, 12)}\n-->\n{rows_of(12, 20)}\n</tags>"
+    parsed = parse_lines(lines_of(spark, {"a/Votes.xml": plain, "a/Tags.xml": broken}), ["Votes.xml", "Tags.xml"], 4)
+    assert parsed.bad_files.isEmpty()
+    assert {r.file: r["count"] for r in parsed.elements.groupBy("file").count().collect()} == {"Votes.xml": 20, "Tags.xml": 13}
+    chunk = rows_of(0, 4), [1, 2, 3, 4], False
+    assert _parse(*chunk)[-1]["moves"] == "T"
+    assert len(_parse(*chunk, every_state=True)[-1]["moves"]) == len(STATES)
